@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import analytics, audits, reports
 from tillroll.plans.layer import CleanLayer
+from tillroll.plans.mart import REPORT_LOAD_TS
 from tillroll.sources.raw import RawTables
 
-# Load time stamped on mart rows by the report entry points.
-REPORT_LOAD_TS = "2024-01-01 06:00:00"
 
 
 def layer(spark: SparkSession, raw_dir: str) -> CleanLayer:

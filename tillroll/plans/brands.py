@@ -11,6 +11,7 @@ from tillroll.functions import is_int32_text, longer_than, parse_int32
 from tillroll.operators import first_code, keep_first
 from tillroll.operators.keys import code_repeated_keys
 from tillroll.plans import Cleansed
+from tillroll.plans.sqltext import in_list, int32, int32_value, longer
 
 # Placeholder ids rejected as 'misc': a row with its columns swapped, and "no brand".
 MISC_BRAND_IDS = ("TEVA", "1000")
@@ -50,3 +51,33 @@ def clean_brands(
         "brand_id", "brand", F.col("_code").alias("brand_error_type")
     )
     return Cleansed(clean, errors)
+
+
+# Reference SQL (DuckDB, over the raw table src_brand).
+BRAND_STEPS_SQL = f"""
+brand_first AS (
+    SELECT brand_id, brand, ord FROM (
+        SELECT *, row_number() OVER (PARTITION BY brand ORDER BY ord) AS rn FROM src_brand
+    ) WHERE rn = 1
+),
+brand_staged AS (
+    SELECT brand_id, brand,
+        CASE WHEN brand_id IN ({in_list(MISC_BRAND_IDS)}) THEN 'misc'
+             WHEN NOT {int32('brand_id')} OR {longer('brand', BRAND_NAME_WIDTH)} THEN 'inc_val' END AS code,
+        {int32_value('brand_id')} AS id
+    FROM brand_first
+    WHERE brand_id IN ({in_list(MISC_BRAND_IDS)}) OR brand_id NOT IN ({in_list(RETIRED_BRAND_IDS)})
+),
+brand_coded AS (
+    SELECT brand_id, brand, id,
+        coalesce(code, CASE WHEN count(*) FILTER (WHERE code IS NULL) OVER (PARTITION BY id) > 1 THEN 'dup_idx' END) AS code
+    FROM brand_staged
+),
+brand_clean AS (SELECT id AS brand_id, brand FROM brand_coded WHERE code IS NULL)
+"""
+
+CLEAN_BRANDS_SQL = f"WITH {BRAND_STEPS_SQL} SELECT brand_id, brand FROM brand_clean"
+
+CLEAN_BRANDS_ERRORS_SQL = (
+    f"WITH {BRAND_STEPS_SQL} SELECT brand_id, brand, code AS brand_error_type FROM brand_coded WHERE code IS NOT NULL"
+)

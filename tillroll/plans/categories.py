@@ -11,6 +11,7 @@ from tillroll.functions import longer_than
 from tillroll.operators import any_per_key, evict_by_key, first_code, keep_first
 from tillroll.operators.keys import code_repeated_keys
 from tillroll.plans import Cleansed
+from tillroll.plans.sqltext import in_list, longer
 
 # Characters that mark a garbled category name.
 FORBIDDEN_CHARS = "[?!<>]"
@@ -85,3 +86,54 @@ def clean_categories(
         .distinct()
     )
     return Cleansed(clean, errors)
+
+
+# Reference SQL (DuckDB, over the raw tables src_category and src_brand).
+CATEGORY_STEPS_SQL = f"""
+cat_first AS (
+    SELECT category_id, category_name, ord FROM (
+        SELECT *, row_number() OVER (PARTITION BY category_name ORDER BY ord) AS rn FROM src_category
+    ) WHERE rn = 1
+),
+cat_kept AS (
+    SELECT * FROM cat_first f
+    WHERE NOT EXISTS (
+        SELECT 1 FROM cat_first g
+        WHERE g.category_id IS NOT DISTINCT FROM f.category_id AND regexp_matches(g.category_name, '[?!<>]')
+    )
+),
+cat_flags AS (
+    SELECT category_id, category_name,
+        coalesce(bool_or(category_name = '{RETIRED_CATEGORY_NAME}') OVER (PARTITION BY category_id), false) AS retired,
+        coalesce(category_name IS NOT NULL AND NOT regexp_matches(category_name, '(?s)[\\x{{0410}}-\\x{{044F}}].'), false)
+        OR EXISTS (SELECT 1 FROM src_brand b WHERE lower(b.brand) = lower(k.category_name)) AS misc
+    FROM cat_kept k
+),
+cat_flags2 AS (
+    SELECT *, NOT retired AND coalesce(category_id IN ({in_list(DENIED_CATEGORY_IDS)}), false) AS denied FROM cat_flags
+),
+cat_flags3 AS (
+    SELECT *, bool_or(misc OR denied) OVER (PARTITION BY category_id) AS coded_id FROM cat_flags2
+),
+cat_rest AS (
+    SELECT category_id, category_name,
+        CASE WHEN {longer('category_id', CATEGORY_ID_WIDTH)} OR {longer('category_name', CATEGORY_NAME_WIDTH)} THEN 'inc_val'
+             WHEN category_name IS NULL THEN 'empty' END AS code
+    FROM cat_flags3 WHERE NOT retired AND NOT coded_id
+),
+cat_coded AS (
+    SELECT category_id, category_name,
+        coalesce(code, CASE WHEN count(*) FILTER (WHERE code IS NULL) OVER (PARTITION BY category_id) > 1 THEN 'dup_idx' END) AS code
+    FROM cat_rest
+),
+cat_clean AS (SELECT category_id, category_name FROM cat_coded WHERE code IS NULL)
+"""
+
+CLEAN_CATEGORIES_SQL = f"WITH {CATEGORY_STEPS_SQL} SELECT category_id, category_name FROM cat_clean"
+
+CLEAN_CATEGORIES_ERRORS_SQL = f"""WITH {CATEGORY_STEPS_SQL}
+SELECT DISTINCT * FROM (
+    SELECT category_id, category_name, 'misc' AS category_error_type FROM cat_flags3 WHERE misc
+    UNION ALL SELECT category_id, category_name, 'inc_val' FROM cat_flags3 WHERE denied
+    UNION ALL SELECT category_id, category_name, code FROM cat_coded WHERE code IS NOT NULL
+)"""

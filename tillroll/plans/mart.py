@@ -81,3 +81,49 @@ def not_yet_loaded(batch: DataFrame, mart: DataFrame) -> DataFrame:
     """
     loaded = mart.select(*APPEND_KEY).distinct()
     return batch.join(loaded, [batch[k].eqNullSafe(loaded[k]) for k in APPEND_KEY], "left_anti")
+
+
+# Load time stamped on mart rows by the report entry points, so that reruns
+# give identical rows.
+REPORT_LOAD_TS = "2024-01-01 06:00:00"
+
+# Reference SQL (DuckDB, over the six raw tables).
+MART_STEPS_SQL = f"""
+mart AS (
+    SELECT t.recorded_on AS date, t.product_id, p.name_short, c.category_name, b.brand, s.pos_name, t.quantity,
+        CAST(k.available_quantity AS INTEGER) AS available_quantity,
+        CAST(CASE WHEN t.price_full <> 0 THEN
+            sign(CAST((t.price_full - t.price) * 100 AS BIGINT)) * sign(CAST(t.price_full * 100 AS BIGINT))
+            * ((200 * abs(CAST((t.price_full - t.price) * 100 AS BIGINT)) + abs(CAST(t.price_full * 100 AS BIGINT)))
+               // (2 * abs(CAST(t.price_full * 100 AS BIGINT)))) * 0.01 END AS DECIMAL(10,2)) AS sale,
+        t.price,
+        CAST(t.price * t.quantity AS DECIMAL(10,2)) AS revenue,
+        k.cost_per_item,
+        TIMESTAMP '{REPORT_LOAD_TS}' AS load_date
+    FROM tx_clean t
+    JOIN store_clean s ON s.pos = t.pos
+    JOIN stock_clean k ON k.product_id = t.product_id AND k.pos = t.pos
+        AND CAST(k.available_on AS DATE) = CAST(t.recorded_on AS DATE)
+    LEFT JOIN prod_clean p ON p.product_id = t.product_id
+    LEFT JOIN cat_clean c ON c.category_id = p.category_id
+    LEFT JOIN brand_clean b ON b.brand_id = p.brand_id
+)
+"""
+
+
+def with_clean_layer(select_sql: str, mart: bool = True) -> str:
+    """Reference SQL: ``select_sql`` preceded by every cleansing step (and the mart)."""
+    from tillroll.plans.brands import BRAND_STEPS_SQL
+    from tillroll.plans.categories import CATEGORY_STEPS_SQL
+    from tillroll.plans.products import PRODUCT_STEPS_SQL
+    from tillroll.plans.stock import STOCK_STEPS_SQL
+    from tillroll.plans.stores import STORE_STEPS_SQL
+    from tillroll.plans.transactions import TRANSACTION_STEPS_SQL
+
+    steps = [BRAND_STEPS_SQL, CATEGORY_STEPS_SQL, PRODUCT_STEPS_SQL, STORE_STEPS_SQL, STOCK_STEPS_SQL, TRANSACTION_STEPS_SQL]
+    if mart:
+        steps.append(MART_STEPS_SQL)
+    return "WITH " + ",\n".join(steps) + "\n" + select_sql
+
+
+BUILD_MART_SQL = with_clean_layer("SELECT * FROM mart")

@@ -9,6 +9,9 @@ from tillroll.functions import is_int32_text, longer_than, parse_int32
 from tillroll.operators import all_codes, count_per_key, evict_by_key, first_code, keep_first
 from tillroll.operators.keys import code_repeated_keys
 from tillroll.plans import Cleansed
+from tillroll.plans.brands import BRAND_STEPS_SQL
+from tillroll.plans.categories import CATEGORY_STEPS_SQL
+from tillroll.plans.sqltext import int32, int32_value, longer
 
 # Brand id of "no brand".
 NO_BRAND_ID = "1000"
@@ -86,3 +89,58 @@ def clean_products(
     hits = first.select(*ERROR_COLUMNS, F.explode("_hits").alias("product_error_type"))
     later = kept.where(F.col("_code").isNotNull()).select(*ERROR_COLUMNS, F.col("_code").alias("product_error_type"))
     return Cleansed(clean, hits.unionByName(later))
+
+
+# Reference SQL (DuckDB, over src_product, src_category and src_brand); needs
+# the brand and category steps before it.
+PRODUCT_STEPS_SQL = f"""
+prod_first AS (
+    SELECT product_id, name_short, category_id, product_id AS pricing_line_id, brand_id, ord FROM (
+        SELECT *, row_number() OVER (PARTITION BY name_short, category_id, pricing_line_id, brand_id ORDER BY ord) AS rn
+        FROM src_product
+    ) WHERE rn = 1
+),
+prod_hits AS (
+    SELECT *, list_filter([
+        CASE WHEN length(name_short) = {NAME_CUT_LENGTH} THEN 'inc_vlim' END,
+        CASE WHEN brand_id = '{NO_BRAND_ID}' THEN 'inc_val' END,
+        CASE WHEN regexp_matches(name_short, '^[a-z\\x{{0430}}-\\x{{044F}}0-9]') AND product_id >= '{NEW_ID_CUTOFF}' THEN 'inc_val' END,
+        CASE WHEN name_short IS NOT NULL AND count(*) OVER (PARTITION BY name_short) > 1
+                  AND length(name_short) <> {NAME_CUT_LENGTH} THEN 'dup_val' END
+    ], lambda x: x IS NOT NULL) AS hits
+    FROM prod_first
+),
+prod_kept AS (
+    SELECT * FROM prod_hits p
+    WHERE NOT EXISTS (
+        SELECT 1 FROM prod_hits r
+        WHERE r.product_id = p.product_id AND len(list_filter(r.hits, lambda x: x <> 'inc_vlim')) > 0
+    )
+    AND category_id IN (SELECT category_id FROM cat_clean)
+),
+prod_staged AS (
+    SELECT *, {int32_value('product_id')} AS pid, {int32_value('brand_id')} AS bid,
+        CASE WHEN NOT {int32('product_id')} OR NOT {int32('brand_id')} OR {longer('name_short', NAME_WIDTH)} THEN 'inc_val'
+             WHEN name_short IS NULL THEN 'empty'
+             WHEN {int32_value('brand_id')} NOT IN (SELECT brand_id FROM brand_clean) THEN 'missing' END AS code
+    FROM prod_kept
+),
+prod_coded AS (
+    SELECT *,
+        coalesce(code, CASE WHEN count(*) FILTER (WHERE code IS NULL) OVER (PARTITION BY pid) > 1 THEN 'dup_idx' END) AS code2
+    FROM prod_staged
+),
+prod_clean AS (
+    SELECT pid AS product_id, name_short, category_id, pid AS pricing_line_id, bid AS brand_id
+    FROM prod_coded WHERE code2 IS NULL
+)
+"""
+
+CLEAN_PRODUCTS_SQL = f"""WITH {BRAND_STEPS_SQL}, {CATEGORY_STEPS_SQL}, {PRODUCT_STEPS_SQL}
+SELECT product_id, name_short, category_id, pricing_line_id, brand_id FROM prod_clean"""
+
+CLEAN_PRODUCTS_ERRORS_SQL = f"""WITH {BRAND_STEPS_SQL}, {CATEGORY_STEPS_SQL}, {PRODUCT_STEPS_SQL}
+SELECT product_id, name_short, category_id, pricing_line_id, brand_id, unnest(hits) AS product_error_type
+FROM prod_hits WHERE len(hits) > 0
+UNION ALL
+SELECT product_id, name_short, category_id, pricing_line_id, brand_id, code2 FROM prod_coded WHERE code2 IS NOT NULL"""

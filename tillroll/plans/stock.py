@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from tillroll.functions import decimal_places, excel_day_to_date, is_blank, parse_decimal, parse_int32
 from tillroll.operators import distinct_codes, drop_copies, evict_by_key
 from tillroll.plans import Cleansed
+from tillroll.plans.brands import BRAND_STEPS_SQL
+from tillroll.plans.categories import CATEGORY_STEPS_SQL
+from tillroll.plans.products import PRODUCT_STEPS_SQL
+from tillroll.plans import sqltext
+from tillroll.plans.sqltext import decimal_value, in_list, int32_value
 
 RAW_COLUMNS = ["available_on", "product_id", "pos", "available_quantity", "cost_per_item"]
 # Store codes a snapshot may carry: 'Магазин 0' to 'Магазин 10' ("store N").
@@ -106,3 +111,69 @@ def clean_stock(raw: DataFrame, clean_products: DataFrame, store_codes: Sequence
         .unionByName(survivors.select(*out, F.explode("_late").alias("stock_error_type")))
     )
     return Cleansed(clean, errors)
+
+
+# Reference SQL (DuckDB, over src_stock and the product inputs); needs the
+# brand, category and product steps before it.
+STOCK_STEPS_SQL = f"""
+stock_rows AS (
+    SELECT available_on, product_id, pos, available_quantity, cost_per_item, min(ord) AS ord
+    FROM src_stock GROUP BY available_on, product_id, pos, available_quantity, cost_per_item
+),
+stock_days AS (
+    SELECT *, CASE WHEN regexp_full_match(available_on, '[0-9]+') AND TRY_CAST(available_on AS BIGINT) <= 2958465
+        THEN DATE '1899-12-30' + CAST(TRY_CAST(available_on AS BIGINT)
+             + CASE WHEN TRY_CAST(available_on AS BIGINT) < 60 THEN 1 ELSE 0 END AS INTEGER) END AS day
+    FROM stock_rows
+),
+stock_early AS (
+    SELECT *, coalesce(strftime(day, '%Y-%m-%d'), available_on) AS day_text,
+        list_distinct(list_filter([
+            CASE WHEN day IS NULL THEN 'inc_val' END,
+            CASE WHEN available_on = '' OR product_id = '' OR pos = '' OR available_quantity = ''
+                      OR cost_per_item = '' THEN 'empty' END,
+            CASE WHEN available_quantity <= '0' THEN 'inc_val' END,
+            CASE WHEN pos IS NULL OR pos NOT IN ({in_list(STORE_CODES)}) THEN 'inc_val' END
+        ], lambda x: x IS NOT NULL)) AS early
+    FROM stock_days
+),
+stock_survivors AS (
+    SELECT * FROM stock_early s
+    WHERE len(early) = 0 AND NOT EXISTS (
+        SELECT 1 FROM stock_early c
+        WHERE len(c.early) > 0 AND c.day_text IS NOT DISTINCT FROM s.day_text
+          AND c.product_id IS NOT DISTINCT FROM s.product_id AND c.pos IS NOT DISTINCT FROM s.pos
+    )
+),
+stock_parsed AS (
+    SELECT *, {int32_value('product_id')} AS pid, {decimal_value('available_quantity')} AS qty,
+        {decimal_value('cost_per_item')} AS cost
+    FROM stock_survivors
+),
+stock_late AS (
+    SELECT *, CASE WHEN pid IS NULL OR pid NOT IN (SELECT product_id FROM prod_clean) THEN ['missing']
+        ELSE list_distinct(list_filter([
+            CASE WHEN available_quantity IS NULL THEN 'empty' END,
+            CASE WHEN (available_quantity IS NOT NULL AND (qty IS NULL OR abs(qty) >= {QUANTITY_LIMIT}))
+                   OR (cost_per_item IS NOT NULL AND (cost IS NULL OR abs(cost) >= {COST_LIMIT}
+                       OR {sqltext.decimal_places('cost_per_item')} > {COST_DECIMALS})) THEN 'inc_val' END
+        ], lambda x: x IS NOT NULL)) END AS late
+    FROM stock_parsed
+),
+stock_clean AS (
+    SELECT CAST(day AS TIMESTAMP) AS available_on, pid AS product_id, pos,
+        CAST(sum(CAST(trunc(qty) AS BIGINT)) AS DECIMAL(10,5)) AS available_quantity,
+        first(CAST(cost AS DECIMAL(10,2)) ORDER BY ord) FILTER (WHERE cost IS NOT NULL) AS cost_per_item
+    FROM stock_late WHERE len(late) = 0
+    GROUP BY day, pid, pos
+)
+"""
+
+CLEAN_STOCK_SQL = f"""WITH {BRAND_STEPS_SQL}, {CATEGORY_STEPS_SQL}, {PRODUCT_STEPS_SQL}, {STOCK_STEPS_SQL}
+SELECT available_on, product_id, pos, available_quantity, cost_per_item FROM stock_clean"""
+
+CLEAN_STOCK_ERRORS_SQL = f"""WITH {BRAND_STEPS_SQL}, {CATEGORY_STEPS_SQL}, {PRODUCT_STEPS_SQL}, {STOCK_STEPS_SQL}
+SELECT day_text AS available_on, product_id, pos, available_quantity, cost_per_item, unnest(early) AS stock_error_type
+FROM stock_early WHERE len(early) > 0
+UNION ALL
+SELECT day_text, product_id, pos, available_quantity, cost_per_item, unnest(late) FROM stock_late WHERE len(late) > 0"""

@@ -9,6 +9,7 @@ from tillroll.functions import longer_than
 from tillroll.operators import first_code
 from tillroll.operators.keys import code_repeated_keys
 from tillroll.plans import Cleansed
+from tillroll.plans.sqltext import longer
 
 POS_WIDTH = 150
 POS_NAME_WIDTH = 255
@@ -35,3 +36,26 @@ def load_stores(raw: DataFrame) -> Cleansed:
         "pos", "pos_name", F.col("_code").alias("stores_error_type")
     )
     return Cleansed(clean, errors)
+
+
+# Reference SQL (DuckDB, over the raw table src_stores).
+STORE_STEPS_SQL = f"""
+store_staged AS (
+    SELECT pos, pos_name,
+        CASE WHEN {longer('pos', POS_WIDTH)} OR {longer('pos_name', POS_NAME_WIDTH)} THEN 'inc_val'
+             WHEN pos IS NULL OR pos_name IS NULL THEN 'empty' END AS code
+    FROM src_stores
+),
+store_coded AS (
+    SELECT pos, pos_name,
+        coalesce(code, CASE WHEN count(*) FILTER (WHERE code IS NULL) OVER (PARTITION BY pos) > 1 THEN 'dup_idx' END) AS code
+    FROM store_staged
+),
+store_clean AS (SELECT pos, pos_name FROM store_coded WHERE code IS NULL)
+"""
+
+LOAD_STORES_SQL = f"WITH {STORE_STEPS_SQL} SELECT pos, pos_name FROM store_clean"
+
+LOAD_STORES_ERRORS_SQL = (
+    f"WITH {STORE_STEPS_SQL} SELECT pos, pos_name, code AS stores_error_type FROM store_coded WHERE code IS NOT NULL"
+)

@@ -9,6 +9,11 @@ from tillroll.functions import is_int32_text, longer_than, parse_decimal, parse_
 from tillroll.operators import first_code
 from tillroll.operators.keys import code_repeated_keys
 from tillroll.plans import Cleansed
+from tillroll.plans.brands import BRAND_STEPS_SQL
+from tillroll.plans.categories import CATEGORY_STEPS_SQL
+from tillroll.plans.products import PRODUCT_STEPS_SQL
+from tillroll.plans.stores import STORE_STEPS_SQL
+from tillroll.plans.sqltext import decimal_value, int32, int32_value, longer, timestamp_value
 
 RAW_COLUMNS = [
     "transaction_id", "product_id", "pos", "recorded_on", "quantity", "price", "price_full", "order_type_id",
@@ -47,6 +52,16 @@ PARSED_IDENTITY = [
 ]
 
 
+def drop_parsed_copies(parsed: DataFrame) -> DataFrame:
+    """One line per set of lines equal on all eight parsed values.
+
+    Where the copies spell a number differently ('171.0', '171.00'), the
+    lowest spelling in text order is kept, so reruns show the same text.
+    """
+    spelled = ["quantity", "price", "price_full", "recorded_on"]
+    return parsed.groupBy(*PARSED_IDENTITY).agg(*[F.min(c).alias(c) for c in spelled])
+
+
 def flag_lines(parsed: DataFrame, clean_products: DataFrame, clean_stores: DataFrame) -> DataFrame:
     """Code parsed, copy-free lines; adds ``_pid`` and ``_code`` (NULL for clean lines)."""
     products = clean_products.select(F.col("product_id").alias("_pid")).distinct().withColumn("_known_product", F.lit(True))
@@ -112,9 +127,64 @@ def clean_transactions(raw: DataFrame, clean_products: DataFrame, clean_stores:
        quantity or price (``empty``), unknown store (``missing``), a line key
        on several remaining lines (``dup_idx``, all of them).
     """
-    parsed = parse_lines(raw).dropDuplicates(PARSED_IDENTITY)
+    parsed = drop_parsed_copies(parse_lines(raw))
     flagged = flag_lines(parsed, clean_products, clean_stores)
     errors = flagged.where(F.col("_code").isNotNull()).select(
         *RAW_COLUMNS, F.col("_code").alias("transaction_error_type")
     )
     return Cleansed(typed_lines(flagged), errors)
+
+
+# Reference SQL (DuckDB, over src_transaction, src_stores and the product
+# inputs); needs the brand, category, product and store steps before it.
+TRANSACTION_STEPS_SQL = f"""
+tx_parsed AS (
+    SELECT *, {decimal_value('quantity')} AS q, {decimal_value('price')} AS p,
+        {decimal_value('price_full')} AS pf, {timestamp_value('recorded_on')} AS t
+    FROM src_transaction
+),
+tx_lines AS (
+    SELECT transaction_id, product_id, pos, order_type_id, q, p, pf, t,
+        min(quantity) AS quantity, min(price) AS price, min(price_full) AS price_full, min(recorded_on) AS recorded_on
+    FROM tx_parsed
+    GROUP BY transaction_id, product_id, pos, order_type_id, q, p, pf, t,
+        CASE WHEN q IS NULL THEN quantity END, CASE WHEN p IS NULL THEN price END,
+        CASE WHEN pf IS NULL THEN price_full END, CASE WHEN t IS NULL THEN recorded_on END
+),
+tx_staged AS (
+    SELECT *, {int32_value('product_id')} AS pid,
+        CASE WHEN pos IS NULL THEN 'empty'
+             WHEN NOT {int32('product_id')} THEN 'inc_val'
+             WHEN {int32_value('product_id')} NOT IN (SELECT product_id FROM prod_clean) THEN 'missing'
+             WHEN (quantity IS NOT NULL AND q IS NULL) OR (price IS NOT NULL AND p IS NULL)
+                  OR (price_full IS NOT NULL AND pf IS NULL) OR (recorded_on IS NOT NULL AND t IS NULL)
+                  OR abs(round(p, 2)) >= {PRICE_LIMIT} OR abs(round(pf, 2)) >= {PRICE_LIMIT}
+                  OR abs(round(q, 0)) > {INT_MAX}
+                  OR {longer('transaction_id', TEXT_WIDTH)} OR {longer('pos', TEXT_WIDTH)}
+                  OR {longer('order_type_id', TEXT_WIDTH)} THEN 'inc_val'
+             WHEN quantity IS NULL OR price IS NULL OR price_full IS NULL THEN 'empty'
+             WHEN pos NOT IN (SELECT pos FROM store_clean) THEN 'missing' END AS code
+    FROM tx_lines
+),
+tx_coded AS (
+    SELECT *,
+        coalesce(code, CASE WHEN count(*) FILTER (WHERE code IS NULL)
+            OVER (PARTITION BY transaction_id, pid, pos) > 1 THEN 'dup_idx' END) AS code2
+    FROM tx_staged
+),
+tx_clean AS (
+    SELECT transaction_id, pid AS product_id, pos, t AS recorded_on, CAST(round(q, 0) AS INTEGER) AS quantity,
+        CAST(round(p, 2) AS DECIMAL(10,2)) AS price, CAST(round(pf, 2) AS DECIMAL(10,2)) AS price_full, order_type_id
+    FROM tx_coded WHERE code2 IS NULL
+)
+"""
+
+CLEAN_TRANSACTIONS_SQL = f"""WITH {BRAND_STEPS_SQL}, {CATEGORY_STEPS_SQL}, {PRODUCT_STEPS_SQL}, {STORE_STEPS_SQL},
+{TRANSACTION_STEPS_SQL}
+SELECT * FROM tx_clean"""
+
+CLEAN_TRANSACTIONS_ERRORS_SQL = f"""WITH {BRAND_STEPS_SQL}, {CATEGORY_STEPS_SQL}, {PRODUCT_STEPS_SQL}, {STORE_STEPS_SQL},
+{TRANSACTION_STEPS_SQL}
+SELECT transaction_id, product_id, pos, recorded_on, quantity, price, price_full, order_type_id,
+    code2 AS transaction_error_type
+FROM tx_coded WHERE code2 IS NOT NULL"""
