@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import period_start, rounded_mean, to_day
+from tillroll.plans.sqltext import rounded_ratio
 
 MONEY_SUM = "decimal(20,2)"
 WIDE_MONEY = "decimal(38,2)"
@@ -195,3 +196,95 @@ def sales_without_same_day_stock(lines: DataFrame, stock: DataFrame) -> DataFram
     no_time = lines.where(F.col("recorded_on").isNull()).withColumn("reason", F.lit("no_time"))
     cols = ["transaction_id", "product_id", "pos", "recorded_on", "quantity", "price", "reason"]
     return no_stock.select(*cols).unionByName(no_time.select(*cols))
+
+
+# Reference SQL (DuckDB, over the six raw tables; ``mart``, ``tx_clean``,
+# ``store_clean`` and ``stock_clean`` are steps of the clean layer).
+def _over_layer(select_sql: str) -> str:
+    from tillroll.plans.mart import with_clean_layer
+
+    return with_clean_layer(select_sql)
+
+
+_LINES = "(SELECT * FROM tx_clean WHERE pos IN (SELECT pos FROM store_clean))"
+_RECEIPTS = f"(SELECT transaction_id, pos, sum(price * quantity) AS value FROM {_LINES} GROUP BY 1, 2)"
+
+REVENUE_BY_BRAND_SQL = _over_layer(
+    "SELECT brand, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue, CAST(sum(quantity) AS BIGINT) AS units, "
+    "count(*) AS n_lines FROM mart GROUP BY 1 ORDER BY 2 DESC"
+)
+GROSS_PROFIT_BY_PRODUCT_STORE_SQL = _over_layer(
+    """SELECT product_id, name_short, pos_name, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue,
+    CAST(sum(quantity * cost_per_item) AS DECIMAL(38,2)) AS cost_of_goods,
+    CAST(sum(revenue) - sum(quantity * cost_per_item) AS DECIMAL(38,2)) AS gross_profit,
+    count(*) FILTER (WHERE cost_per_item IS NULL) AS lines_without_cost
+FROM mart GROUP BY 1, 2, 3"""
+)
+AVERAGE_RECEIPT_VALUE_SQL = _over_layer(
+    f"""SELECT r.pos, s.pos_name, count(*) AS n_receipts, CAST(sum(r.value) AS DECIMAL(38,2)) AS total_value,
+    CAST({rounded_ratio('sum(CAST(r.value * 100 AS HUGEINT))', '100 * count(*)', 6)} AS DECIMAL(38,6)) AS avg_receipt_value
+FROM {_RECEIPTS} r LEFT JOIN store_clean s ON s.pos = r.pos GROUP BY r.pos, s.pos_name"""
+)
+APPROX_ASSORTMENT_BY_STORE_MONTH_SQL = _over_layer(
+    "SELECT pos_name, CAST(date_trunc('month', CAST(date AS DATE)) AS DATE) AS month_start, "
+    "count(DISTINCT product_id) AS distinct_products FROM mart GROUP BY 1, 2"
+)
+DISCOUNT_BY_CATEGORY_SQL = _over_layer(
+    f"""SELECT category_name, count(*) AS n_lines, count(*) FILTER (WHERE sale > 0) AS n_discounted,
+    CAST({rounded_ratio('sum(CAST(sale * 100 AS HUGEINT))', '100 * count(sale)', 6)} AS DECIMAL(14,6)) AS avg_sale
+FROM mart GROUP BY 1"""
+)
+MONTHLY_REVENUE_BY_STORE_SQL = _over_layer(
+    "SELECT CAST(date_trunc('month', CAST(date AS DATE)) AS DATE) AS month_start, pos_name, "
+    "CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue FROM mart GROUP BY 1, 2 ORDER BY 1, 2"
+)
+DAILY_STORE_STOCK_SUMMARY_SQL = _over_layer(
+    f"""SELECT CAST(available_on AS DATE) AS day, pos, count(*) AS n_products,
+    count(*) FILTER (WHERE available_quantity <= {LOW_STOCK_UNITS}) AS n_low,
+    CAST(sum(available_quantity) AS DECIMAL(20,5)) AS total_units
+FROM stock_clean GROUP BY 1, 2"""
+)
+AVERAGE_DAILY_UNITS_SQL = _over_layer(
+    f"""SELECT product_id, pos, CAST(sum(quantity) AS BIGINT) AS units_sold,
+    count(DISTINCT CAST(recorded_on AS DATE)) AS active_days,
+    CAST({rounded_ratio('sum(quantity)', 'count(DISTINCT CAST(recorded_on AS DATE))', 6)} AS DECIMAL(38,6))
+        AS avg_units_per_active_day
+FROM {_LINES} GROUP BY 1, 2"""
+)
+STOCK_DAYS_OF_COVER_SQL = _over_layer(
+    f"""SELECT k.product_id, k.pos, CAST(k.last_on AS DATE) AS last_day, k.last_quantity,
+    CAST(coalesce(u.units, 0) AS DOUBLE) / CAST(sp.span AS DOUBLE) AS daily_units,
+    CASE WHEN CAST(coalesce(u.units, 0) AS DOUBLE) / CAST(sp.span AS DOUBLE) <> 0
+         THEN CAST(k.last_quantity AS DOUBLE) / (CAST(coalesce(u.units, 0) AS DOUBLE) / CAST(sp.span AS DOUBLE)) END
+        AS days_of_cover
+FROM (SELECT product_id, pos, max(available_on) AS last_on, arg_max(available_quantity, available_on) AS last_quantity
+      FROM stock_clean GROUP BY 1, 2) k
+LEFT JOIN (SELECT product_id, pos, sum(quantity) AS units FROM {_LINES} GROUP BY 1, 2) u
+    ON u.product_id = k.product_id AND u.pos = k.pos
+LEFT JOIN (SELECT date_diff('day', min(CAST(recorded_on AS DATE)), max(CAST(recorded_on AS DATE))) + 1 AS span
+           FROM {_LINES}) sp ON true"""
+)
+REVENUE_BY_ORDER_TYPE_SQL = _over_layer(
+    f"""SELECT order_type_id, count(*) AS n_lines, CAST(sum(quantity) AS BIGINT) AS units,
+    CAST(sum(price * quantity) AS DECIMAL(38,2)) AS value FROM {_LINES} GROUP BY 1"""
+)
+HOURLY_REVENUE_PROFILE_SQL = _over_layer(
+    "SELECT pos_name, CAST(hour(date) AS INTEGER) AS hour, count(*) AS n_lines, "
+    "CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue FROM mart GROUP BY 1, 2"
+)
+UNSOLD_STOCKED_PRODUCTS_SQL = _over_layer(
+    """SELECT product_id, pos, count(*) AS stock_days, CAST(max(available_on) AS DATE) AS last_day,
+    arg_max(available_quantity, available_on) AS last_quantity
+FROM stock_clean k
+WHERE available_quantity > 0
+  AND NOT EXISTS (SELECT 1 FROM tx_clean t WHERE t.product_id = k.product_id AND t.pos = k.pos)
+GROUP BY 1, 2"""
+)
+SALES_WITHOUT_SAME_DAY_STOCK_SQL = _over_layer(
+    f"""SELECT transaction_id, product_id, pos, recorded_on, quantity, price,
+    CASE WHEN recorded_on IS NULL THEN 'no_time' ELSE 'no_stock' END AS reason
+FROM {_LINES} t
+WHERE recorded_on IS NULL OR NOT EXISTS (
+    SELECT 1 FROM stock_clean k WHERE k.product_id = t.product_id AND k.pos = t.pos
+      AND CAST(k.available_on AS DATE) = CAST(t.recorded_on AS DATE))"""
+)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import period_start, rounded_mean, to_day
+from tillroll.plans.sqltext import rounded_ratio
 
 MONEY_SUM = "decimal(20,2)"
 
@@ -174,3 +175,80 @@ def daily_category_product_stock(mart: DataFrame) -> DataFrame:
         .agg(F.sum("available_quantity").cast("bigint").alias("stock_units"))
         .orderBy("day", "category_name", "name_short")
     )
+
+
+# Reference SQL (DuckDB, over the six raw tables; ``mart`` is the mart step).
+def _over_mart(select_sql: str) -> str:
+    from tillroll.plans.mart import with_clean_layer
+
+    return with_clean_layer(select_sql)
+
+
+def _mean6(cents_sum: str, count: str) -> str:
+    return f"CAST({rounded_ratio(cents_sum, f'100 * ({count})', 6)} AS DECIMAL(14,6))"
+
+
+TOTAL_REVENUE_SQL = _over_mart("SELECT CAST(sum(revenue) AS DECIMAL(20,2)) AS total_revenue FROM mart")
+AVERAGE_LINE_REVENUE_SQL = _over_mart(
+    f"SELECT {_mean6('sum(CAST(revenue * 100 AS HUGEINT))', 'count(revenue)')} AS average_line_revenue FROM mart"
+)
+AVERAGE_DISCOUNT_SQL = _over_mart(
+    f"SELECT {_mean6('sum(CAST(sale * 100 AS HUGEINT))', 'count(sale)')} AS average_discount FROM mart"
+)
+UNITS_SOLD_SQL = _over_mart("SELECT CAST(sum(quantity) AS BIGINT) AS units_sold FROM mart")
+REVENUE_BY_STORE_SQL = _over_mart(
+    "SELECT pos_name, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue FROM mart GROUP BY pos_name"
+)
+DAILY_REVENUE_BY_STORE_SQL = _over_mart(
+    "SELECT CAST(date AS DATE) AS day, pos_name, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue "
+    "FROM mart GROUP BY 1, 2 ORDER BY 1"
+)
+PRODUCT_REVENUE_RANKING_SQL = _over_mart(
+    "SELECT category_name, name_short, pos_name, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue "
+    "FROM mart GROUP BY 1, 2, 3 ORDER BY 4 DESC"
+)
+DAILY_REVENUE_SQL = _over_mart(
+    "SELECT CAST(date AS DATE) AS day, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue FROM mart GROUP BY 1 ORDER BY 1"
+)
+WEEKLY_REVENUE_SQL = _over_mart(
+    "SELECT CAST(date_trunc('week', CAST(date AS DATE)) AS DATE) AS week_start, "
+    "CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue FROM mart GROUP BY 1 ORDER BY 1"
+)
+MONTHLY_REVENUE_SQL = _over_mart(
+    "SELECT CAST(date_trunc('month', CAST(date AS DATE)) AS DATE) AS month_start, "
+    "CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue FROM mart GROUP BY 1 ORDER BY 1"
+)
+_CATEGORY_REVENUE = "SELECT category_name, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue FROM mart GROUP BY 1"
+TOP_CATEGORIES_SQL = _over_mart(f"{_CATEGORY_REVENUE} ORDER BY revenue DESC, category_name ASC NULLS LAST LIMIT 10")
+BOTTOM_CATEGORIES_SQL = _over_mart(f"{_CATEGORY_REVENUE} ORDER BY revenue ASC, category_name ASC NULLS LAST LIMIT 10")
+_CHOSEN = f"({_CATEGORY_REVENUE} ORDER BY revenue DESC, category_name ASC NULLS LAST LIMIT 1)"
+_PRODUCTS_IN_CHOSEN = (
+    "SELECT name_short, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue FROM mart "
+    f"WHERE category_name = (SELECT category_name FROM {_CHOSEN}) GROUP BY 1"
+)
+TOP_PRODUCTS_IN_CATEGORY_SQL = _over_mart(
+    f"{_PRODUCTS_IN_CHOSEN} ORDER BY revenue DESC, name_short ASC NULLS LAST LIMIT 10"
+)
+BOTTOM_PRODUCTS_IN_CATEGORY_SQL = _over_mart(
+    f"{_PRODUCTS_IN_CHOSEN} ORDER BY revenue ASC, name_short ASC NULLS LAST LIMIT 10"
+)
+_REORDER = f"""SELECT product_id, name_short, pos_name, category_name, cost_per_item,
+    CAST(sum(quantity) AS BIGINT) AS units_sold, min(available_quantity) AS lowest_stock,
+    CASE WHEN min(available_quantity) IS NULL OR min(available_quantity) <= {LOW_STOCK_THRESHOLD} THEN '{STATUS_CRITICAL}'
+         WHEN sum(quantity) > min(available_quantity) THEN '{STATUS_HIGH_DEMAND}'
+         ELSE '{STATUS_NO_REORDER}' END AS status
+FROM mart GROUP BY 1, 2, 3, 4, 5"""
+REORDER_RECOMMENDATIONS_SQL = _over_mart(_REORDER)
+REORDER_STATUS_COUNTS_SQL = _over_mart(f"SELECT status, count(*) AS n_groups FROM ({_REORDER}) GROUP BY status")
+DAILY_PRODUCT_UNITS_SQL = _over_mart(
+    "SELECT CAST(date AS DATE) AS day, name_short, CAST(sum(quantity) AS BIGINT) AS units "
+    "FROM mart GROUP BY 1, 2 ORDER BY 1, 3, 2"
+)
+DAILY_PRODUCT_STOCK_SQL = _over_mart(
+    "SELECT CAST(date AS DATE) AS day, name_short, CAST(sum(available_quantity) AS BIGINT) AS stock_units "
+    "FROM mart GROUP BY 1, 2 ORDER BY 1"
+)
+DAILY_CATEGORY_PRODUCT_STOCK_SQL = _over_mart(
+    "SELECT CAST(date AS DATE) AS day, category_name, name_short, "
+    "CAST(sum(available_quantity) AS BIGINT) AS stock_units FROM mart GROUP BY 1, 2, 3 ORDER BY 1"
+)
