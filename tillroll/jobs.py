@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import analytics, audits, reports
+from tillroll.plans import analytics, audits, reports, warehouse
 from tillroll.plans.layer import CleanLayer
 from tillroll.plans.mart import REPORT_LOAD_TS
+from tillroll.session import run_folder
+from tillroll.sources.layers import Warehouse
 from tillroll.sources.raw import RawTables
 
 
@@ -83,6 +85,31 @@ def run_build_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
     return mart(spark, raw_dir)
 
 
+# Loads into a warehouse under a new folder in the session's checkpoint folder.
+FIRST_LOAD_TS = "2023-07-01 06:00:00"
+
+
+def run_refresh_warehouse(spark: SparkSession, raw_dir: str, load_ts: str | None = REPORT_LOAD_TS) -> DataFrame:
+    """Whole refresh into a new warehouse folder; returns the mart table."""
+    target = Warehouse(spark, run_folder(spark, "warehouse"))
+    return warehouse.refresh_warehouse(RawTables(spark, raw_dir), target, load_ts)
+
+
+def run_append_mart(
+    spark: SparkSession,
+    raw_dir: str,
+    cutoff: str = warehouse.APPEND_CUTOFF,
+    first_load_ts: str = FIRST_LOAD_TS,
+    second_load_ts: str = REPORT_LOAD_TS,
+) -> DataFrame:
+    """Load the mart rows before ``cutoff``, then append the whole mart
+    incrementally; returns the mart table after the append."""
+    lay = layer(spark, raw_dir)
+    target = Warehouse(spark, run_folder(spark, "mart"))
+    warehouse.load_mart_before(target, lay.mart(first_load_ts), cutoff)
+    return warehouse.append_mart(target, lay.mart(second_load_ts))
+
+
 # Dashboard reports over the mart.
 def run_total_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.total_revenue(mart(spark, raw_dir))

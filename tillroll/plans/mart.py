@@ -127,3 +127,10 @@ def with_clean_layer(select_sql: str, mart: bool = True) -> str:
 
 
 BUILD_MART_SQL = with_clean_layer("SELECT * FROM mart")
+
+# Incremental load: rows before the cutoff stamped with the first load time,
+# the rest with the second.
+APPEND_MART_SQL = with_clean_layer(
+    "SELECT * REPLACE (CASE WHEN date < TIMESTAMP '2023-07-01 00:00:00' THEN TIMESTAMP '2023-07-01 06:00:00' "
+    "ELSE load_date END AS load_date) FROM mart"
+)

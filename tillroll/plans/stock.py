@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +24,22 @@ COST_LIMIT = 10**8
 COST_DECIMALS = 2
 
 
-def flag_stock_rows(raw: DataFrame, clean_products: DataFrame, store_codes: Sequence[str] = STORE_CODES) -> DataFrame:
-    """Steps 1-6 of the stock cleansing, one row per distinct raw row.
-
-    Adds ``_day`` (converted date or NULL), ``_day_text`` (the date as
-    'yyyy-MM-dd', else the raw text), ``_early`` (codes of steps 2-3),
-    ``_evicted`` (shares its key with a row coded early) and ``_late``
-    (codes of steps 5-6); ``_pid``, ``_qty`` and ``_cost`` hold parsed values.
+def flag_stock_rows(
+    raw: DataFrame,
+    clean_products: DataFrame,
+    store_codes: Sequence[str] = STORE_CODES,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Steps 1-6 of the stock cleansing.
+
+    Returns ``rows``, one per distinct raw row with ``_day`` (converted date or
+    NULL), ``_day_text`` (the date as 'yyyy-MM-dd', else the raw text) and
+    ``_early`` (codes of steps 2-3); and ``survivors``, the uncoded rows whose
+    key no coded row shares, with ``_late`` (codes of steps 5-6) and the parsed
+    ``_pid``, ``_qty`` and ``_cost``.  ``stage`` (for example a persist) is
+    applied to both frames, which feed both outputs.
     """
+    stage = stage or (lambda df: df)
     rows = drop_copies(raw, RAW_COLUMNS, "ord")
     day = excel_day_to_date("available_on")
     qty_text = F.col("available_quantity")
@@ -49,6 +57,7 @@ def flag_stock_rows(raw: DataFrame, clean_products: DataFrame, store_codes: Sequ
             ]
         ),
     )
+    rows = stage(rows)
     key = ["_day_text", "product_id", "pos"]
     survivors = evict_by_key(rows, F.size("_early") > 0, key)
 
@@ -70,7 +79,7 @@ def flag_stock_rows(raw: DataFrame, clean_products: DataFrame, store_codes: Sequ
             distinct_codes([(qty_text.isNull(), "empty"), ((qty_text.isNotNull() & bad_qty) | bad_cost, "inc_val")])
         ),
     ).withColumn("_cost", F.col("_cost_raw").cast("decimal(10,2)"))
-    return rows, survivors
+    return rows, stage(survivors)
 
 
 def merge_snapshots(rows: DataFrame) -> DataFrame:
@@ -88,7 +97,12 @@ def merge_snapshots(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_stock(raw: DataFrame, clean_products: DataFrame, store_codes: Sequence[str] = STORE_CODES) -> Cleansed:
+def clean_stock(
+    raw: DataFrame,
+    clean_products: DataFrame,
+    store_codes: Sequence[str] = STORE_CODES,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> Cleansed:
     """Cleanse ``raw`` stock snapshots against the clean product table.
 
     1. Remove exact copies (keeping the lowest ord).
@@ -102,7 +116,7 @@ def clean_stock(raw: DataFrame, clean_products: DataFrame, store_codes: Sequence
        with at most two decimals.
     7. Merge the rest per key.
     """
-    rows, survivors = flag_stock_rows(raw, clean_products, store_codes)
+    rows, survivors = flag_stock_rows(raw, clean_products, store_codes, stage)
     clean = merge_snapshots(survivors.where(F.size("_late") == 0))
     out = [F.col("_day_text").alias("available_on"), "product_id", "pos", "available_quantity", "cost_per_item"]
     errors = (

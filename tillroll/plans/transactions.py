@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,7 +118,12 @@ def typed_lines(flagged: DataFrame) -> DataFrame:
     )
 
 
-def clean_transactions(raw: DataFrame, clean_products: DataFrame, clean_stores: DataFrame) -> Cleansed:
+def clean_transactions(
+    raw: DataFrame,
+    clean_products: DataFrame,
+    clean_stores: DataFrame,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> Cleansed:
     """Cleanse raw receipt lines against the clean product and store tables.
 
     1. Parse numbers and times, then keep one line of each set equal on all
@@ -126,9 +133,14 @@ def clean_transactions(raw: DataFrame, clean_products: DataFrame, clean_stores:
     4. First code wins: malformed or over-wide values (``inc_val``), missing
        quantity or price (``empty``), unknown store (``missing``), a line key
        on several remaining lines (``dup_idx``, all of them).
+
+    ``stage`` (for example a persist) is applied to the coded lines, which
+    feed both outputs.
     """
     parsed = drop_parsed_copies(parse_lines(raw))
     flagged = flag_lines(parsed, clean_products, clean_stores)
+    if stage is not None:
+        flagged = stage(flagged)
     errors = flagged.where(F.col("_code").isNotNull()).select(
         *RAW_COLUMNS, F.col("_code").alias("transaction_error_type")
     )
