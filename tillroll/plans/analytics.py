@@ -137,15 +137,18 @@ def average_daily_units(lines: DataFrame) -> DataFrame:
 def stock_days_of_cover(lines: DataFrame, stock: DataFrame) -> DataFrame:
     """Days the latest stock of each product and store lasts at its average daily sales.
 
-    The sales span is one scalar over all lines, attached as a scalar subquery.
+    The sales span is one scalar, taken from the per-pair aggregate (first and
+    last sale day) and attached as a scalar subquery.
     """
-    days = lines.where(F.col("recorded_on").isNotNull()).select(to_day("recorded_on").alias("_d"))
-    span = days.agg((F.datediff(F.max("_d"), F.min("_d")) + F.lit(1)).alias("span")).scalar()
+    day = to_day("recorded_on")
+    sold = lines.groupBy("product_id", "pos").agg(
+        F.sum("quantity").alias("_units"), F.min(day).alias("_first"), F.max(day).alias("_latest")
+    )
+    span = sold.agg((F.datediff(F.max("_latest"), F.min("_first")) + F.lit(1)).alias("span")).scalar()
     latest = stock.groupBy("product_id", "pos").agg(
         F.max("available_on").alias("_last"),
         F.max_by("available_quantity", "available_on").alias("last_quantity"),
     )
-    sold = lines.groupBy("product_id", "pos").agg(F.sum("quantity").alias("_units"))
     out = latest.join(sold, ["product_id", "pos"], "left")
     daily = F.coalesce(F.col("_units"), F.lit(0)).cast("double") / span.cast("double")
     return out.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from tillroll.plans.products import clean_products
 from tillroll.plans.stock import clean_stock
 from tillroll.plans.stores import load_stores
 from tillroll.plans.transactions import clean_transactions
-from tillroll.session import checkpoint_root
+from tillroll.session import run_folder
 from tillroll.sources.raw import RawTables
 
 
@@ -30,18 +31,23 @@ class CleanLayer:
     def __init__(self, raw: RawTables, stage_parents: bool = True):
         self.raw = raw
         self.stage_parents = stage_parents
+        self._stage_dir: str | None = None
 
-    def _stage(self, df: DataFrame) -> DataFrame:
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
         """Store a clean parent table that several jobs read, cutting its lineage.
 
-        The copy goes to the session's checkpoint folder (shared storage on a
-        cluster), so later plans start from a stored table instead of repeating
-        the parent's cleansing, and a lost executor never forces it to rerun.
+        The table is written once to a new folder under the session's
+        checkpoint folder (shared storage on a cluster) and read back, so later
+        plans start from stored data with known size instead of repeating the
+        parent's cleansing, and a lost executor never forces it to rerun.
         """
         if not self.stage_parents:
             return df
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        if self._stage_dir is None:
+            self._stage_dir = run_folder(df.sparkSession, "stage")
+        path = os.path.join(self._stage_dir, name)
+        df.write.mode("errorifexists").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
     @cached_property
     def brands(self) -> Cleansed:
@@ -57,15 +63,15 @@ class CleanLayer:
 
     @cached_property
     def brand_table(self) -> DataFrame:
-        return self._stage(self.brands.clean)
+        return self._stage(self.brands.clean, "brand")
 
     @cached_property
     def category_table(self) -> DataFrame:
-        return self._stage(self.categories.clean)
+        return self._stage(self.categories.clean, "category")
 
     @cached_property
     def store_table(self) -> DataFrame:
-        return self._stage(self.stores.clean)
+        return self._stage(self.stores.clean, "stores")
 
     @cached_property
     def products(self) -> Cleansed:
@@ -73,7 +79,7 @@ class CleanLayer:
 
     @cached_property
     def product_table(self) -> DataFrame:
-        return self._stage(self.products.clean)
+        return self._stage(self.products.clean, "product")
 
     @cached_property
     def stock(self) -> Cleansed:

@@ -24,20 +24,33 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*out)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the session has
+    task slots (an unsplittable file) evenly over all of them.
+
+    Large inputs are split by the scan itself and pass through unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 class RawTables:
     """The six raw inputs under one folder, each read lazily and whole."""
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", spread_small: bool = True):
         self.spark = spark
         self.root = root
         self.file_format = file_format
+        self.spread_small = spread_small
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, f"src_{name}.{self.file_format}")
 
     def read(self, name: str) -> DataFrame:
-        df = self.spark.read.format(self.file_format).load(self.path(name))
-        return _conform(df, name)
+        df = _conform(self.spark.read.format(self.file_format).load(self.path(name)), name)
+        return spread(df) if self.spread_small else df
 
     def brand(self) -> DataFrame:
         return self.read("brand")
