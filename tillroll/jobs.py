@@ -8,6 +8,8 @@ reruns give identical rows; pass ``load_ts`` to stamp a real load.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import analytics, audits, reports, warehouse
@@ -16,6 +18,9 @@ from tillroll.plans.mart import REPORT_LOAD_TS
 from tillroll.session import run_folder
 from tillroll.sources.layers import Warehouse
 from tillroll.sources.raw import RawTables
+from tillroll.streaming import stock as stock_stream
+from tillroll.streaming import transactions as line_stream
+from tillroll.streaming.runner import read_raw_stream, start_line_stream, start_snapshot_stream
 
 
 
@@ -248,6 +253,45 @@ def run_sales_without_same_day_stock(spark: SparkSession, raw_dir: str) -> DataF
     return analytics.sales_without_same_day_stock(lay.lines_at_stores(), lay.stock.clean)
 
 
+# Streams over the arriving receipt lines and stock rows; each call runs until
+# the files present have been read, in a new folder for state and sinks.
+def _line_stream(spark: SparkSession, raw_dir: str, with_mart: bool) -> tuple[CleanLayer, str]:
+    lay = layer(spark, raw_dir)
+    root = run_folder(spark, "line-stream")
+    source = read_raw_stream(spark, raw_dir, "transaction", glob="src_transaction.parquet")
+    inputs = None
+    if with_mart:
+        inputs = {
+            "products": lay.product_table,
+            "categories": lay.category_table,
+            "brands": lay.brand_table,
+            "stores": lay.store_table,
+            "stock": lay.stock_table,
+        }
+    start_line_stream(source, lay.product_table, lay.store_table, root, inputs).awaitTermination()
+    return lay, root
+
+
+def run_stream_clean_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    _, root = _line_stream(spark, raw_dir, with_mart=False)
+    return line_stream.clean_sink(line_stream.read_line_events(spark, root))
+
+
+def run_stream_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
+    _, root = _line_stream(spark, raw_dir, with_mart=True)
+    events = line_stream.read_line_events(spark, root)
+    mart_events = spark.read.parquet(os.path.join(root, "mart_events"))
+    return line_stream.current_mart(mart_events, events)
+
+
+def run_stream_clean_stock(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    root = run_folder(spark, "stock-stream")
+    source = read_raw_stream(spark, raw_dir, "stock", glob="src_stock.parquet")
+    start_snapshot_stream(source, lay.product_table, root).awaitTermination()
+    return stock_stream.clean_sink(stock_stream.read_snapshot_events(spark, root))
+
+
 # Audits of the raw inputs and of the cleansing outcome.
 def run_exact_copy_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audits.exact_copy_counts(_raw(spark, raw_dir))

@@ -85,6 +85,10 @@ class CleanLayer:
     def stock(self) -> Cleansed:
         return clean_stock(self.raw.stock(), self.product_table)
 
+    @cached_property
+    def stock_table(self) -> DataFrame:
+        return self._stage(self.stock.clean, "stock")
+
     @cached_property
     def transactions(self) -> Cleansed:
         return clean_transactions(self.raw.transaction(), self.product_table, self.store_table)

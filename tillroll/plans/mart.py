@@ -15,10 +15,12 @@ MART_COLUMNS = columns(MART)
 APPEND_KEY = ["date", "product_id", "pos_name"]
 
 
-def load_time(load_ts: dt.datetime | str | None) -> Column:
+def load_time(load_ts: dt.datetime | str | Column | None) -> Column:
     """One load time for every row: the given one, or the query's start time."""
     if load_ts is None:
         return F.localtimestamp()
+    if isinstance(load_ts, Column):
+        return load_ts.cast("timestamp_ntz")
     return F.lit(str(load_ts)).cast("timestamp_ntz")
 
 
@@ -29,14 +31,16 @@ def build_mart(
     brands: DataFrame,
     stores: DataFrame,
     stock: DataFrame,
-    load_ts: dt.datetime | str | None = None,
+    load_ts: dt.datetime | str | Column | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per clean line at a clean store that has a stock row for the same
     product, store and calendar day.  Lines without a time or without that
     stock row are left out (see the sales-without-stock audit).
 
     The fact-to-fact join on (day, product, store) runs first, so the names
-    are only joined to the rows that survive it.
+    are only joined to the rows that survive it.  Columns of ``transactions``
+    named in ``keep`` are carried through after the mart columns.
     """
     lines = transactions.where(F.col("recorded_on").isNotNull()).withColumn("_day", to_day("recorded_on"))
     snapshots = stock.select(
@@ -71,6 +75,7 @@ def build_mart(
         line_revenue("price", "quantity").alias("revenue"),
         "cost_per_item",
         load_time(load_ts).alias("load_date"),
+        *keep,
     )
 
 

@@ -29,6 +29,7 @@ def flag_stock_rows(
     clean_products: DataFrame,
     store_codes: Sequence[str] = STORE_CODES,
     stage: Callable[[DataFrame], DataFrame] | None = None,
+    per_row: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Steps 1-6 of the stock cleansing.
 
@@ -38,9 +39,13 @@ def flag_stock_rows(
     key no coded row shares, with ``_late`` (codes of steps 5-6) and the parsed
     ``_pid``, ``_qty`` and ``_cost``.  ``stage`` (for example a persist) is
     applied to both frames, which feed both outputs.
+
+    With ``per_row``, the steps that look across rows (copy removal and
+    eviction by key) are skipped and every row gets all of its codes, for a
+    stream that applies those steps in its own state.
     """
     stage = stage or (lambda df: df)
-    rows = drop_copies(raw, RAW_COLUMNS, "ord")
+    rows = raw if per_row else drop_copies(raw, RAW_COLUMNS, "ord")
     day = excel_day_to_date("available_on")
     qty_text = F.col("available_quantity")
     rows = rows.withColumn("_day", day).withColumn(
@@ -59,7 +64,7 @@ def flag_stock_rows(
     )
     rows = stage(rows)
     key = ["_day_text", "product_id", "pos"]
-    survivors = evict_by_key(rows, F.size("_early") > 0, key)
+    survivors = rows if per_row else evict_by_key(rows, F.size("_early") > 0, key)
 
     products = clean_products.select(F.col("product_id").alias("_pid")).distinct().withColumn("_known", F.lit(True))
     survivors = survivors.withColumn("_pid", parse_int32("product_id")).join(products, "_pid", "left")

@@ -64,8 +64,8 @@ def drop_parsed_copies(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy(*PARSED_IDENTITY).agg(*[F.min(c).alias(c) for c in spelled])
 
 
-def flag_lines(parsed: DataFrame, clean_products: DataFrame, clean_stores: DataFrame) -> DataFrame:
-    """Code parsed, copy-free lines; adds ``_pid`` and ``_code`` (NULL for clean lines)."""
+def code_lines(parsed: DataFrame, clean_products: DataFrame, clean_stores: DataFrame) -> DataFrame:
+    """Codes that depend on the line alone (all but ``dup_idx``); adds ``_pid`` and ``_code``."""
     products = clean_products.select(F.col("product_id").alias("_pid")).distinct().withColumn("_known_product", F.lit(True))
     stores = clean_stores.select(F.col("pos").alias("_spos")).distinct().withColumn("_known_store", F.lit(True))
     lines = parsed.withColumn("_pid", parse_int32("product_id"))
@@ -100,7 +100,12 @@ def flag_lines(parsed: DataFrame, clean_products: DataFrame, clean_stores: DataF
             ]
         ),
     )
-    return code_repeated_keys(lines, "_code", LINE_KEY)
+    return lines.drop("_known_product", "_known_store")
+
+
+def flag_lines(parsed: DataFrame, clean_products: DataFrame, clean_stores: DataFrame) -> DataFrame:
+    """Code parsed, copy-free lines; adds ``_pid`` and ``_code`` (NULL for clean lines)."""
+    return code_repeated_keys(code_lines(parsed, clean_products, clean_stores), "_code", LINE_KEY)
 
 
 def typed_lines(flagged: DataFrame) -> DataFrame:
