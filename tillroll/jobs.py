@@ -25,11 +25,13 @@ from tillroll.streaming.runner import read_raw_stream, start_line_stream, start_
 
 
 def layer(spark: SparkSession, raw_dir: str) -> CleanLayer:
-    return CleanLayer(RawTables(spark, raw_dir))
+    """The clean layer of the raw files in ``raw_dir``, shared while they are unchanged."""
+    return CleanLayer.shared(RawTables(spark, raw_dir))
 
 
-def mart(spark: SparkSession, raw_dir: str, load_ts: str | None = REPORT_LOAD_TS) -> DataFrame:
-    return layer(spark, raw_dir).mart(load_ts)
+def mart(spark: SparkSession, raw_dir: str, load_ts: str = REPORT_LOAD_TS) -> DataFrame:
+    """The mart of the raw files in ``raw_dir`` stamped with ``load_ts``, stored once per session."""
+    return layer(spark, raw_dir).mart_table(load_ts)
 
 
 def _raw(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -223,7 +225,7 @@ def run_monthly_revenue_by_store(spark: SparkSession, raw_dir: str) -> DataFrame
 
 
 def run_daily_store_stock_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.daily_store_stock_summary(layer(spark, raw_dir).stock.clean)
+    return analytics.daily_store_stock_summary(layer(spark, raw_dir).stock_table)
 
 
 def run_average_daily_units(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -232,7 +234,7 @@ def run_average_daily_units(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_stock_days_of_cover(spark: SparkSession, raw_dir: str) -> DataFrame:
     lay = layer(spark, raw_dir)
-    return analytics.stock_days_of_cover(lay.lines_at_stores(), lay.stock.clean)
+    return analytics.stock_days_of_cover(lay.lines_at_stores(), lay.stock_table)
 
 
 def run_revenue_by_order_type(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -245,12 +247,12 @@ def run_hourly_revenue_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_unsold_stocked_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     lay = layer(spark, raw_dir)
-    return analytics.unsold_stocked_products(lay.stock.clean, lay.transactions.clean)
+    return analytics.unsold_stocked_products(lay.stock_table, lay.transaction_table)
 
 
 def run_sales_without_same_day_stock(spark: SparkSession, raw_dir: str) -> DataFrame:
     lay = layer(spark, raw_dir)
-    return analytics.sales_without_same_day_stock(lay.lines_at_stores(), lay.stock.clean)
+    return analytics.sales_without_same_day_stock(lay.lines_at_stores(), lay.stock_table)
 
 
 # Streams over the arriving receipt lines and stock rows; each call runs until

@@ -6,6 +6,10 @@ and joins the small per-key result back; adaptive execution can split a
 skewed key on the large side of that join.  For tables of a fixed, small size
 (``bounded=True``) a window over the key gives one linear plan without a
 self-join.
+
+The per-key side aggregates the very same rows it is joined back to, and
+filters only after aggregating, so Spark reuses one exchange for both sides
+instead of computing the input twice.
 """
 
 from __future__ import annotations
@@ -56,7 +60,7 @@ def any_per_key(df: DataFrame, pred: Column, keys: Sequence[str], name: str, bou
     hit = F.coalesce(pred, F.lit(False))
     if bounded:
         return df.withColumn(name, F.max(hit).over(_window(keys)))
-    marks = df.where(hit).select(*keys).distinct().withColumn(name, F.lit(True))
+    marks = df.groupBy(*keys).agg(F.max(hit).alias(name)).where(F.col(name))
     out = null_safe_join(df, marks, keys, "left")
     return out.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
@@ -72,8 +76,8 @@ def evict_by_key(df: DataFrame, pred: Column, keys: Sequence[str], bounded: bool
     """Remove every row that shares a key (nulls equal) with a row meeting ``pred``."""
     if bounded:
         return any_per_key(df, pred, keys, "_evict", True).where(~F.col("_evict")).drop("_evict")
-    rejected = df.where(F.coalesce(pred, F.lit(False))).select(*keys).distinct()
-    return null_safe_join(df, rejected, keys, "left_anti")
+    rejected = df.groupBy(*keys).agg(F.max(F.coalesce(pred, F.lit(False))).alias("_evict")).where(F.col("_evict"))
+    return null_safe_join(df, rejected.drop("_evict"), keys, "left_anti")
 
 
 def code_repeated_keys(
@@ -90,9 +94,8 @@ def code_repeated_keys(
             code, F.when(uncoded & (F.col("_n") > 1), F.lit(value)).otherwise(F.col(code))
         ).drop("_n")
     repeated = (
-        df.where(uncoded)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        df.groupBy(*keys)
+        .agg(F.count(F.when(uncoded, F.lit(1))).alias("_n"))
         .where(F.col("_n") > 1)
         .drop("_n")
     )

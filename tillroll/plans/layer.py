@@ -32,6 +32,7 @@ class CleanLayer:
         self.raw = raw
         self.stage_parents = stage_parents
         self._stage_dir: str | None = None
+        self._marts: dict[str, DataFrame] = {}
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         """Store a clean parent table that several jobs read, cutting its lineage.
@@ -49,6 +50,30 @@ class CleanLayer:
         df.write.mode("errorifexists").parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
+    def _stager(self, name: str, limit: int = 1):
+        """A stage hook that stores the first ``limit`` frames it is given (the
+        ones feeding several branches) and passes later ones through."""
+        counter = iter(range(1_000_000))
+
+        def stage(df: DataFrame) -> DataFrame:
+            n = next(counter)
+            return self._stage(df, f"{name}_{n}") if n < limit else df
+
+        return stage
+
+    _shared: dict[tuple, "CleanLayer"] = {}
+
+    @classmethod
+    def shared(cls, raw: RawTables) -> "CleanLayer":
+        """The session's clean layer for these raw files, staged once and reused
+        by every job while the files are unchanged (same paths, sizes and
+        modification times)."""
+        key = (id(raw.spark), raw.root, raw.fingerprint())
+        layer = cls._shared.get(key)
+        if layer is None:
+            layer = cls._shared[key] = cls(raw)
+        return layer
+
     @cached_property
     def brands(self) -> Cleansed:
         return clean_brands(self.raw.brand())
@@ -83,7 +108,7 @@ class CleanLayer:
 
     @cached_property
     def stock(self) -> Cleansed:
-        return clean_stock(self.raw.stock(), self.product_table)
+        return clean_stock(self.raw.stock(), self.product_table, stage=self._stager("stock_rows"))
 
     @cached_property
     def stock_table(self) -> DataFrame:
@@ -91,7 +116,9 @@ class CleanLayer:
 
     @cached_property
     def transactions(self) -> Cleansed:
-        return clean_transactions(self.raw.transaction(), self.product_table, self.store_table)
+        return clean_transactions(
+            self.raw.transaction(), self.product_table, self.store_table, stage=self._stager("coded_lines")
+        )
 
     def by_entity(self) -> dict[str, Cleansed]:
         return {
@@ -103,17 +130,28 @@ class CleanLayer:
             "transaction": self.transactions,
         }
 
+    @cached_property
+    def transaction_table(self) -> DataFrame:
+        return self._stage(self.transactions.clean, "transaction")
+
     def lines_at_stores(self) -> DataFrame:
         """Clean receipt lines whose store is in the clean store table."""
-        return self.transactions.clean.join(self.store_table.select("pos"), "pos", "left_semi")
+        return self.transaction_table.join(self.store_table.select("pos"), "pos", "left_semi")
+
+    def mart_table(self, load_ts: dt.datetime | str) -> DataFrame:
+        """The mart stamped with ``load_ts``, written once and shared by the reports."""
+        key = str(load_ts)
+        if key not in self._marts:
+            self._marts[key] = self._stage(self.mart(load_ts), f"mart_{len(self._marts)}")
+        return self._marts[key]
 
     def mart(self, load_ts: dt.datetime | str | None = None) -> DataFrame:
         return build_mart(
-            self.transactions.clean,
+            self.transaction_table,
             self.product_table,
             self.category_table,
             self.brand_table,
             self.store_table,
-            self.stock.clean,
+            self.stock_table,
             load_ts,
         )

@@ -139,13 +139,14 @@ def clean_transactions(
        quantity or price (``empty``), unknown store (``missing``), a line key
        on several remaining lines (``dup_idx``, all of them).
 
-    ``stage`` (for example a persist) is applied to the coded lines, which
-    feed both outputs.
+    ``stage`` (a persist, or a write and read-back) is applied to the coded,
+    copy-free lines, which feed the key count and both outputs; without it
+    Spark computes them once per use.
     """
-    parsed = drop_parsed_copies(parse_lines(raw))
-    flagged = flag_lines(parsed, clean_products, clean_stores)
+    coded = code_lines(drop_parsed_copies(parse_lines(raw)), clean_products, clean_stores)
     if stage is not None:
-        flagged = stage(flagged)
+        coded = stage(coded)
+    flagged = code_repeated_keys(coded, "_code", LINE_KEY)
     errors = flagged.where(F.col("_code").isNotNull()).select(
         *RAW_COLUMNS, F.col("_code").alias("transaction_error_type")
     )

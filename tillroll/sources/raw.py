@@ -52,6 +52,24 @@ class RawTables:
         df = _conform(self.spark.read.format(self.file_format).load(self.path(name)), name)
         return spread(df) if self.spread_small else df
 
+    def fingerprint(self) -> tuple:
+        """(path, size, modification time) of every file of the six inputs, as
+        listed by the Hadoop file system; changes when any input changes."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        out = []
+        for name in RAW:
+            path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+            fs = path.getFileSystem(conf)
+            if not fs.exists(path):
+                out.append((name, None))
+                continue
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                status = files.next()
+                out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return tuple(sorted(out, key=str))
+
     def brand(self) -> DataFrame:
         return self.read("brand")
 
