@@ -89,3 +89,23 @@ def test_append_twice_appends_nothing(spark, small, scratch_dir):
     once = append_mart(target, layer.mart("2024-01-01 06:00:00")).count()
     twice = append_mart(target, layer.mart("2024-01-03 06:00:00")).count()
     assert once == twice == layer.mart("2024-01-01 06:00:00").count()
+
+
+def test_receipt_quantiles_within_rank_bound(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    quantiles = {r["pos"]: r for r in jobs.run_receipt_value_quantiles(spark, folder).collect()}
+    receipts = {}
+    for r in jobs.layer(spark, folder).lines_at_stores().groupBy("transaction_id", "pos").agg(
+        F.sum(F.col("price") * F.col("quantity")).alias("v")
+    ).collect():
+        receipts.setdefault(r["pos"], []).append(r["v"])
+    assert set(quantiles) == set(receipts)
+    for pos, values in receipts.items():
+        values.sort()
+        n = len(values)
+        assert quantiles[pos]["n_receipts"] == n
+        for col, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            chosen = quantiles[pos][col]
+            assert chosen in values
+            at_most = sum(1 for v in values if v <= chosen) / n
+            assert abs(at_most - share) <= 0.01, (pos, col, at_most)
