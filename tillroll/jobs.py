@@ -245,6 +245,14 @@ def run_hourly_revenue_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.hourly_revenue_profile(mart(spark, raw_dir))
 
 
+def run_cost_change_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.cost_change_log(layer(spark, raw_dir).stock_table)
+
+
+def run_above_list_price_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.above_list_price_sales(mart(spark, raw_dir))
+
+
 def run_unsold_stocked_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     lay = layer(spark, raw_dir)
     return analytics.unsold_stocked_products(lay.stock_table, lay.transaction_table)

@@ -6,7 +6,7 @@ clean stores (S) and the clean stock snapshots (K).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import period_start, rounded_mean, to_day
@@ -201,6 +201,37 @@ def sales_without_same_day_stock(lines: DataFrame, stock: DataFrame) -> DataFram
     return no_stock.select(*cols).unionByName(no_time.select(*cols))
 
 
+def cost_change_log(stock: DataFrame) -> DataFrame:
+    """Every change of unit cost per product and store between consecutive
+    snapshots that carry a cost: the day, the previous and the new cost.
+
+    The window runs per (product, store), whose size is bounded by the number
+    of snapshot days, so no partition grows with the number of products.
+    """
+    costed = stock.where(F.col("cost_per_item").isNotNull())
+    w = Window.partitionBy("product_id", "pos").orderBy("available_on")
+    with_prev = costed.withColumn("previous_cost", F.lag("cost_per_item").over(w))
+    changed = with_prev.where(F.col("previous_cost").isNotNull() & (F.col("previous_cost") != F.col("cost_per_item")))
+    return changed.select(
+        "product_id",
+        "pos",
+        to_day("available_on").alias("day"),
+        "previous_cost",
+        F.col("cost_per_item").alias("new_cost"),
+        (F.col("cost_per_item") - F.col("previous_cost")).cast("decimal(11,2)").alias("change"),
+    )
+
+
+def above_list_price_sales(mart: DataFrame) -> DataFrame:
+    """Lines sold above their list price (negative discount) per store and category."""
+    above = mart.where(F.col("sale") < 0)
+    return above.groupBy("pos_name", "category_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+        F.max(-F.col("sale")).cast("decimal(10,2)").alias("max_markup"),
+    )
+
+
 # Reference SQL (DuckDB, over the six raw tables; ``mart``, ``tx_clean``,
 # ``store_clean`` and ``stock_clean`` are steps of the clean layer).
 def _over_layer(select_sql: str) -> str:
@@ -291,3 +322,15 @@ WHERE recorded_on IS NULL OR NOT EXISTS (
     SELECT 1 FROM stock_clean k WHERE k.product_id = t.product_id AND k.pos = t.pos
       AND CAST(k.available_on AS DATE) = CAST(t.recorded_on AS DATE))"""
 )
+COST_CHANGE_LOG_SQL = _over_layer(
+    """SELECT product_id, pos, CAST(available_on AS DATE) AS day, previous_cost, cost_per_item AS new_cost,
+    CAST(cost_per_item - previous_cost AS DECIMAL(11,2)) AS change
+FROM (SELECT *, lag(cost_per_item) OVER (PARTITION BY product_id, pos ORDER BY available_on) AS previous_cost
+      FROM stock_clean WHERE cost_per_item IS NOT NULL)
+WHERE previous_cost IS NOT NULL AND previous_cost <> cost_per_item"""
+)
+ABOVE_LIST_PRICE_SALES_SQL = _over_layer(
+    """SELECT pos_name, category_name, count(*) AS n_lines, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue,
+    CAST(max(-sale) AS DECIMAL(10,2)) AS max_markup
+FROM mart WHERE sale < 0 GROUP BY 1, 2"""
+)
