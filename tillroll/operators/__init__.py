@@ -13,7 +13,6 @@ from tillroll.operators.codes import (
     all_codes,
     distinct_codes,
     first_code,
-    explode_codes,
 )
 
 __all__ = [
@@ -28,5 +27,4 @@ __all__ = [
     "all_codes",
     "distinct_codes",
     "first_code",
-    "explode_codes",
 ]

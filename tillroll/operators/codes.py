@@ -35,8 +35,3 @@ def all_codes(rules: Sequence[Rule]) -> Column:
 def distinct_codes(rules: Sequence[Rule]) -> Column:
     """Array of the distinct codes of the rules that hold."""
     return F.array_distinct(all_codes(rules))
-
-
-def explode_codes(df: DataFrame, codes: str, out: str) -> DataFrame:
-    """One row per element of array column ``codes``, named ``out``; rows without hits vanish."""
-    return df.withColumn(out, F.explode(F.col(codes))).drop(codes)

@@ -232,7 +232,7 @@ def above_list_price_sales(mart: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the six raw tables; ``mart``, ``tx_clean``,
+# The same result as plain SQL (DuckDB, over the six raw tables; ``mart``, ``tx_clean``,
 # ``store_clean`` and ``stock_clean`` are steps of the clean layer).
 def _over_layer(select_sql: str) -> str:
     from tillroll.plans.mart import with_clean_layer

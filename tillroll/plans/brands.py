@@ -53,7 +53,7 @@ def clean_brands(
     return Cleansed(clean, errors)
 
 
-# Reference SQL (DuckDB, over the raw table src_brand).
+# The same result as plain SQL (DuckDB, over the raw table src_brand).
 BRAND_STEPS_SQL = f"""
 brand_first AS (
     SELECT brand_id, brand, ord FROM (

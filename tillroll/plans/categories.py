@@ -88,7 +88,7 @@ def clean_categories(
     return Cleansed(clean, errors)
 
 
-# Reference SQL (DuckDB, over the raw tables src_category and src_brand).
+# The same result as plain SQL (DuckDB, over the raw tables src_category and src_brand).
 CATEGORY_STEPS_SQL = f"""
 cat_first AS (
     SELECT category_id, category_name, ord FROM (

@@ -92,7 +92,7 @@ def not_yet_loaded(batch: DataFrame, mart: DataFrame) -> DataFrame:
 # give identical rows.
 REPORT_LOAD_TS = "2024-01-01 06:00:00"
 
-# Reference SQL (DuckDB, over the six raw tables).
+# The same result as plain SQL (DuckDB, over the six raw tables).
 MART_STEPS_SQL = f"""
 mart AS (
     SELECT t.recorded_on AS date, t.product_id, p.name_short, c.category_name, b.brand, s.pos_name, t.quantity,
@@ -117,7 +117,7 @@ mart AS (
 
 
 def with_clean_layer(select_sql: str, mart: bool = True) -> str:
-    """Reference SQL: ``select_sql`` preceded by every cleansing step (and the mart)."""
+    """Plain SQL: ``select_sql`` preceded by every cleansing step (and the mart)."""
     from tillroll.plans.brands import BRAND_STEPS_SQL
     from tillroll.plans.categories import CATEGORY_STEPS_SQL
     from tillroll.plans.products import PRODUCT_STEPS_SQL

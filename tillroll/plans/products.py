@@ -91,7 +91,7 @@ def clean_products(
     return Cleansed(clean, hits.unionByName(later))
 
 
-# Reference SQL (DuckDB, over src_product, src_category and src_brand); needs
+# The same result as plain SQL (DuckDB, over src_product, src_category and src_brand); needs
 # the brand and category steps before it.
 PRODUCT_STEPS_SQL = f"""
 prod_first AS (

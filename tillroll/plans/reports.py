@@ -177,7 +177,7 @@ def daily_category_product_stock(mart: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the six raw tables; ``mart`` is the mart step).
+# The same result as plain SQL (DuckDB, over the six raw tables; ``mart`` is the mart step).
 def _over_mart(select_sql: str) -> str:
     from tillroll.plans.mart import with_clean_layer
 

@@ -1,7 +1,7 @@
-"""DuckDB expressions used by the reference SQL of the jobs.
+"""DuckDB expressions used by the plain-SQL statements of the jobs.
 
-The reference SQL states, in plain SQL over the raw ``src_*`` tables, what
-each job returns; the tests run it in DuckDB and compare it with the Spark
+Each job's result is also written as one plain SQL statement over the raw
+``src_*`` tables; the tests run it in DuckDB and compare it with the Spark
 result.  These helpers spell the shared parsing rules once.
 """
 

@@ -132,7 +132,7 @@ def clean_stock(
     return Cleansed(clean, errors)
 
 
-# Reference SQL (DuckDB, over src_stock and the product inputs); needs the
+# The same result as plain SQL (DuckDB, over src_stock and the product inputs); needs the
 # brand, category and product steps before it.
 STOCK_STEPS_SQL = f"""
 stock_rows AS (

@@ -38,7 +38,7 @@ def load_stores(raw: DataFrame) -> Cleansed:
     return Cleansed(clean, errors)
 
 
-# Reference SQL (DuckDB, over the raw table src_stores).
+# The same result as plain SQL (DuckDB, over the raw table src_stores).
 STORE_STEPS_SQL = f"""
 store_staged AS (
     SELECT pos, pos_name,

@@ -153,7 +153,7 @@ def clean_transactions(
     return Cleansed(typed_lines(flagged), errors)
 
 
-# Reference SQL (DuckDB, over src_transaction, src_stores and the product
+# The same result as plain SQL (DuckDB, over src_transaction, src_stores and the product
 # inputs); needs the brand, category, product and store steps before it.
 TRANSACTION_STEPS_SQL = f"""
 tx_parsed AS (

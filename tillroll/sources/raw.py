@@ -107,8 +107,11 @@ def read_receipt_lines_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_store_file(spark: SparkSession, path: str) -> DataFrame:
     """The store file: ';' separated, Windows-1251, header row, all text.
 
-    Reading this charset needs ``spark.sql.legacy.javaCharsets=true`` in Spark 4.
+    Spark 4 reads this charset only with ``spark.sql.legacy.javaCharsets``
+    on, so the reader turns that setting on for the session when it is off.
     """
+    if spark.conf.get("spark.sql.legacy.javaCharsets", "false").lower() != "true":
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     df = spark.read.csv(path, header=True, sep=";", encoding="windows-1251", inferSchema=False)
     return _conform(df, "stores")
 
