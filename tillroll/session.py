@@ -17,8 +17,37 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.legacy.javaCharsets": "true",
+    # Stream state (distinct versions per key) lives in RocksDB on local disk,
+    # checkpointed to the shared folder, instead of on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
+# Additional settings for a large cluster (about 1000 executors, inputs of
+# around 100 TB).  Many initial shuffle partitions that adaptive execution
+# coalesces toward the advisory size keep every reduce task within executor
+# memory; larger scan splits cut task overhead; a skewed partition is one
+# several times the median and above 512 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def cluster_builder(app_name: str = "tillroll") -> SparkSession.Builder:
+    """A session builder with the recommended and the cluster settings applied;
+    the master, resources and ``spark.checkpoint.dir`` come from the launcher."""
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in {**RECOMMENDED_CONF, **CLUSTER_CONF}.items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def local_session(app_name: str = "tillroll", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and single-machine runs, with the UI off."""
