@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -20,6 +22,9 @@ from tillroll.session import run_folder
 from tillroll.sources.raw import RawTables
 
 
+_SHARED_LOCK = threading.Lock()
+
+
 class CleanLayer:
     """Lazy DataFrames of every cleansing job over one set of raw inputs.
 
@@ -46,7 +51,7 @@ class CleanLayer:
             return df
         if self._stage_dir is None:
             self._stage_dir = run_folder(df.sparkSession, "stage")
-        path = os.path.join(self._stage_dir, name)
+        path = os.path.join(self._stage_dir, f"{name}-{uuid.uuid4().hex[:8]}")
         df.write.mode("errorifexists").parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -69,10 +74,11 @@ class CleanLayer:
         by every job while the files are unchanged (same paths, sizes and
         modification times)."""
         key = (id(raw.spark), raw.root, raw.fingerprint())
-        layer = cls._shared.get(key)
-        if layer is None:
-            layer = cls._shared[key] = cls(raw)
-        return layer
+        with _SHARED_LOCK:
+            layer = cls._shared.get(key)
+            if layer is None:
+                layer = cls._shared[key] = cls(raw)
+            return layer
 
     @cached_property
     def brands(self) -> Cleansed:
