@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 import threading
 import uuid
@@ -58,7 +59,7 @@ class CleanLayer:
     def _stager(self, name: str, limit: int = 1):
         """A stage hook that stores the first ``limit`` frames it is given (the
         ones feeding several branches) and passes later ones through."""
-        counter = iter(range(1_000_000))
+        counter = itertools.count()
 
         def stage(df: DataFrame) -> DataFrame:
             n = next(counter)
