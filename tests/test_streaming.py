@@ -45,17 +45,17 @@ def test_line_stream_in_parts_with_restart(spark, odd_dir, scratch_dir):
     }
     _land(table, landing, 5, 0, 2)
     source = read_raw_stream(spark, landing, "transaction", max_files_per_trigger=1)
-    start_line_stream(source, layer.product_table, layer.store_table, root, mart_inputs).awaitTermination()
+    start_line_stream(source, layer.product_table, layer.store_table, root, mart_inputs, compact_every=2).awaitTermination()
     _land(table, landing, 5, 2, 5)
     source = read_raw_stream(spark, landing, "transaction", max_files_per_trigger=1)
-    start_line_stream(source, layer.product_table, layer.store_table, root, mart_inputs).awaitTermination()
+    start_line_stream(source, layer.product_table, layer.store_table, root, mart_inputs, compact_every=2).awaitTermination()
+    assert os.path.isdir(os.path.join(root, "line_events_current", "upto=3"))
 
     events = line_stream.read_line_events(spark, root)
-    assert events.select("batch_id").distinct().count() >= 5
+    assert spark.read.parquet(line_stream.events_folder(root)).select("batch_id").distinct().count() >= 5
     assert_same_rows(line_stream.clean_sink(events).collect(), layer.transactions.clean.collect(), "clean")
     assert_same_rows(line_stream.quarantine_sink(events).collect(), layer.transactions.errors.collect(), "errors")
-    mart_events = spark.read.parquet(os.path.join(root, "mart_events"))
-    streamed = line_stream.current_mart(mart_events, events).drop("load_date")
+    streamed = line_stream.current_mart(line_stream.read_mart_events(spark, root), events).drop("load_date")
     assert_same_rows(streamed.collect(), layer.mart().drop("load_date").collect(), "mart")
 
 
@@ -66,10 +66,11 @@ def test_stock_stream_in_ord_order_with_restart(spark, odd_dir, scratch_dir):
     root = os.path.join(scratch_dir, "stock-stream")
     _land(table, landing, 4, 0, 1)
     source = read_raw_stream(spark, landing, "stock", max_files_per_trigger=1)
-    start_snapshot_stream(source, layer.product_table, root).awaitTermination()
+    start_snapshot_stream(source, layer.product_table, root, compact_every=2).awaitTermination()
     _land(table, landing, 4, 1, 4)
     source = read_raw_stream(spark, landing, "stock", max_files_per_trigger=1)
-    start_snapshot_stream(source, layer.product_table, root).awaitTermination()
+    start_snapshot_stream(source, layer.product_table, root, compact_every=2).awaitTermination()
+    assert os.path.isdir(os.path.join(root, "snapshot_events_current", "upto=1"))
 
     events = stock_stream.read_snapshot_events(spark, root)
     assert_same_rows(stock_stream.clean_sink(events).collect(), layer.stock.clean.collect(), "clean")

@@ -8,7 +8,6 @@ reruns give identical rows; pass ``load_ts`` to stamp a real load.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -290,8 +289,7 @@ def run_stream_clean_transactions(spark: SparkSession, raw_dir: str) -> DataFram
 def run_stream_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
     _, root = _line_stream(spark, raw_dir, with_mart=True)
     events = line_stream.read_line_events(spark, root)
-    mart_events = spark.read.parquet(os.path.join(root, "mart_events"))
-    return line_stream.current_mart(mart_events, events)
+    return line_stream.current_mart(line_stream.read_mart_events(spark, root), events)
 
 
 def run_stream_clean_stock(spark: SparkSession, raw_dir: str) -> DataFrame:
