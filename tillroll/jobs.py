@@ -1,14 +1,15 @@
 """Entry points: each job or report as a function of (spark, raw_dir).
 
 ``raw_dir`` is a folder holding the raw inputs as ``src_<name>.parquet``.
-Every function reads the inputs whole and returns a lazy DataFrame; nothing
-is collected.  Runs that stamp a load time use ``REPORT_LOAD_TS`` so that
-reruns give identical rows; pass ``load_ts`` to stamp a real load.
+Every function reads the inputs whole and returns a DataFrame; nothing is
+collected.  Parent tables of the clean layer are written once, when a job
+first needs them, and shared while the raw files stay the same.  Runs that
+stamp a load time use ``REPORT_LOAD_TS`` so that reruns give identical rows;
+pass ``load_ts`` to stamp a real load.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import analytics, audits, reports, warehouse
