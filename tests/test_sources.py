@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from tillroll.sources import RawTables, read_jdbc_table, read_receipt_lines_csv, read_store_file
+from tillroll.sources import RawTables, read_jdbc_table, read_receipt_lines_csv, read_store_file, write_jdbc_table
+from tillroll.plans.brands import clean_brands
 from support import rows
 
 
@@ -40,3 +41,12 @@ def test_jdbc_read_in_parallel_ranges(spark, data_root):
     )
     assert back.rdd.getNumPartitions() == 3
     assert rows(back.collect()) == rows(raw.collect())
+
+
+def test_clean_table_to_jdbc(spark, data_root):
+    clean = clean_brands(RawTables(spark, os.path.join(data_root, "sf0.001")).brand()).clean
+    url = "jdbc:derby:memory:tillroll_dds;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    write_jdbc_table(clean, url, "DDS_BRAND", props, mode="overwrite", num_partitions=2)
+    back = spark.read.jdbc(url, "DDS_BRAND", properties=props)
+    assert rows(back.collect()) == rows(clean.collect())

@@ -43,7 +43,7 @@ CLUSTER_CONF = {
 def cluster_builder(app_name: str = "tillroll") -> SparkSession.Builder:
     """A session builder with the recommended and the cluster settings applied;
     the master, resources and ``spark.checkpoint.dir`` come from the launcher."""
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     for key, value in {**RECOMMENDED_CONF, **CLUSTER_CONF}.items():
         builder = builder.config(key, value)
     return builder

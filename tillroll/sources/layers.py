@@ -54,3 +54,23 @@ class Warehouse:
     def read(self, layer: str, table: str) -> DataFrame:
         ddl = self.tables()[(layer, table)]
         return self.spark.read.schema(struct(ddl)).parquet(self.path(layer, table))
+
+
+def write_jdbc_table(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    mode: str = "append",
+    batch_size: int = 10000,
+    num_partitions: int | None = None,
+) -> None:
+    """Write ``df`` to a database table over JDBC, in batches of ``batch_size``
+    rows from at most ``num_partitions`` parallel connections."""
+    writer = df.write.mode(mode).format("jdbc").option("url", url).option("dbtable", table)
+    writer = writer.option("batchsize", str(batch_size))
+    if num_partitions is not None:
+        writer = writer.option("numPartitions", str(num_partitions))
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()
