@@ -58,3 +58,16 @@ def test_timestamps_and_day_numbers(spark):
     ).collect()
     assert [r["t"] for r in got] == ["2023-01-05 10:00:00", None, None, None, "2023-12-31 23:59:59", None, None]
     assert [r["d"] for r in got] == ["2023-01-01", "1900-02-28", "1900-02-28", "1900-01-01", None, None, None]
+
+
+def test_timestamps_do_not_depend_on_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2023-03-12 does not exist in New York; the text is still a valid local time.
+        got = spark.createDataFrame([("2023-03-12 02:30:00",), ("2023-11-05 01:30:00",)], "t string").select(
+            parse_timestamp("t").cast("string").alias("t")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r["t"] for r in got] == ["2023-03-12 02:30:00", "2023-11-05 01:30:00"]
