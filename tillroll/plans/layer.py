@@ -10,6 +10,7 @@ import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.plans import Cleansed
 from tillroll.plans.brands import clean_brands
@@ -40,7 +41,7 @@ class CleanLayer:
         self._stage_dir: str | None = None
         self._marts: dict[str, DataFrame] = {}
 
-    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+    def _stage(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Store a clean parent table that several jobs read, cutting its lineage.
 
         The table is written once to a new folder under the session's
@@ -53,7 +54,10 @@ class CleanLayer:
         if self._stage_dir is None:
             self._stage_dir = run_folder(df.sparkSession, "stage")
         path = os.path.join(self._stage_dir, f"{name}-{uuid.uuid4().hex[:8]}")
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by is not None:
+            writer = df.repartition(partition_by).write.mode("errorifexists").partitionBy(partition_by)
+        writer.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     def _stager(self, name: str, limit: int = 1):
@@ -119,7 +123,10 @@ class CleanLayer:
 
     @cached_property
     def stock_table(self) -> DataFrame:
-        return self._stage(self.stock.clean, "stock")
+        """Clean stock, stored partitioned by day (``available_day``), so a join on
+        the day reads only the days its other side holds."""
+        by_day = self.stock.clean.withColumn("available_day", F.to_date("available_on"))
+        return self._stage(by_day, "stock", partition_by="available_day")
 
     @cached_property
     def transactions(self) -> Cleansed:

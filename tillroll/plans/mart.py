@@ -11,6 +11,8 @@ from tillroll.functions import discount_rate, line_revenue, to_day
 from tillroll.schemas import MART, columns
 
 MART_COLUMNS = columns(MART)
+# Day column of a clean stock table stored partitioned by day.
+STOCK_DAY = "available_day"
 # The mart's row identity for incremental loads: time, product and store name.
 APPEND_KEY = ["date", "product_id", "pos_name"]
 
@@ -43,8 +45,11 @@ def build_mart(
     named in ``keep`` are carried through after the mart columns.
     """
     lines = transactions.where(F.col("recorded_on").isNotNull()).withColumn("_day", to_day("recorded_on"))
+    # A stock table stored by day carries the day as its partition column;
+    # joining on it lets Spark prune the days the lines do not touch.
+    stock_day = F.col(STOCK_DAY) if STOCK_DAY in stock.columns else to_day("available_on")
     snapshots = stock.select(
-        to_day("available_on").alias("_day"),
+        stock_day.alias("_day"),
         "product_id",
         "pos",
         F.col("available_quantity").alias("_stock_qty"),
