@@ -41,13 +41,19 @@ class CleanLayer:
         self._stage_dir: str | None = None
         self._marts: dict[str, DataFrame] = {}
 
-    def _stage(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    def _stage(
+        self, df: DataFrame, name: str, partition_by: str | None = None, within: tuple[str, ...] = ()
+    ) -> DataFrame:
         """Store a clean parent table that several jobs read, cutting its lineage.
 
         The table is written once to a new folder under the session's
         checkpoint folder (shared storage on a cluster) and read back, so later
         plans start from stored data with known size instead of repeating the
         parent's cleansing, and a lost executor never forces it to rerun.
+
+        With ``partition_by``, rows are first range-partitioned on that column
+        and ``within``: tasks get balanced, contiguous slices, so each writes
+        few folders and no single task holds a whole partition value.
         """
         if not self.stage_parents:
             return df
@@ -56,7 +62,8 @@ class CleanLayer:
         path = os.path.join(self._stage_dir, f"{name}-{uuid.uuid4().hex[:8]}")
         writer = df.write.mode("errorifexists")
         if partition_by is not None:
-            writer = df.repartition(partition_by).write.mode("errorifexists").partitionBy(partition_by)
+            ranged = df.repartitionByRange(partition_by, *within)
+            writer = ranged.write.mode("errorifexists").partitionBy(partition_by)
         writer.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -126,7 +133,7 @@ class CleanLayer:
         """Clean stock, stored partitioned by day (``available_day``), so a join on
         the day reads only the days its other side holds."""
         by_day = self.stock.clean.withColumn("available_day", F.to_date("available_on"))
-        return self._stage(by_day, "stock", partition_by="available_day")
+        return self._stage(by_day, "stock", partition_by="available_day", within=("product_id", "pos"))
 
     @cached_property
     def transactions(self) -> Cleansed:
