@@ -4,7 +4,6 @@ from decimal import Decimal, InvalidOperation
 import re
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from tillroll.functions import excel_day_to_date, is_int32_text, parse_decimal, parse_timestamp
 
