@@ -182,3 +182,18 @@ def test_transactions(spark):
         ("000000000008", "dup_idx"),
     }
     assert out.errors.count() == 8
+
+
+def test_stock_key_too_large_to_merge_is_quarantined(spark):
+    products = spark.createDataFrame([(1, "A", "C1", 1, 5)], CLEAN["product"])
+    raw = frame(spark, "stock", [
+        ("44927", "1", "Магазин 1", "60000", "1.00", 1),
+        ("44927", "1", "Магазин 1", "50000", "1.00", 2),   # together 110000: does not fit decimal(10,5)
+        ("44928", "1", "Магазин 1", "7", "1.00", 3),
+    ])
+    out = clean_stock(raw, products)
+    assert [r["available_quantity"] for r in out.clean.collect()] == [Decimal("7")]
+    assert rows(out.errors.collect()) == rows([
+        ("2023-01-01", "1", "Магазин 1", "60000", "1.00", "inc_val"),
+        ("2023-01-01", "1", "Магазин 1", "50000", "1.00", "inc_val"),
+    ])

@@ -89,7 +89,9 @@ def flag_stock_rows(
 
 def merge_snapshots(rows: DataFrame) -> DataFrame:
     """Merge valid rows per (day, product, store): quantities truncated toward
-    zero then summed; cost of the first row (lowest ord) that has one."""
+    zero then summed; cost of the first row (lowest ord) that has one.
+
+    A sum that does not fit decimal(10,5) comes out as NULL quantity."""
     return rows.groupBy("_day", "_pid", "pos").agg(
         F.sum(F.col("_qty").cast("long")).alias("_qty_sum"),
         F.min_by(F.col("_cost"), F.when(F.col("_cost").isNotNull(), F.col("ord"))).alias("_cost"),
@@ -97,7 +99,7 @@ def merge_snapshots(rows: DataFrame) -> DataFrame:
         F.col("_day").cast("timestamp_ntz").alias("available_on"),
         F.col("_pid").alias("product_id"),
         "pos",
-        F.col("_qty_sum").cast("decimal(10,5)").alias("available_quantity"),
+        F.col("_qty_sum").try_cast("decimal(10,5)").alias("available_quantity"),
         F.col("_cost").alias("cost_per_item"),
     )
 
@@ -119,15 +121,26 @@ def clean_stock(
     6. ``empty`` for a null quantity; ``inc_val`` for a quantity that is not a
        number below 100000 in size, or a cost that is not a number below 10^8
        with at most two decimals.
-    7. Merge the rest per key.
+    7. Merge the rest per key.  A key whose summed quantity does not fit the
+       clean column is quarantined instead, each of its rows ``inc_val``.
     """
     rows, survivors = flag_stock_rows(raw, clean_products, store_codes, stage)
-    clean = merge_snapshots(survivors.where(F.size("_late") == 0))
+    valid = survivors.where(F.size("_late") == 0)
+    merged = merge_snapshots(valid)
+    clean = merged.where(F.col("available_quantity").isNotNull())
+    too_large = merged.where(F.col("available_quantity").isNull()).select(
+        F.to_date("available_on").alias("_day"), F.col("product_id").alias("_pid"), "pos"
+    )
     out = [F.col("_day_text").alias("available_on"), "product_id", "pos", "available_quantity", "cost_per_item"]
     errors = (
         rows.where(F.size("_early") > 0)
         .select(*out, F.explode("_early").alias("stock_error_type"))
         .unionByName(survivors.select(*out, F.explode("_late").alias("stock_error_type")))
+        .unionByName(
+            valid.join(too_large, ["_day", "_pid", "pos"], "left_semi").select(
+                *out, F.lit("inc_val").alias("stock_error_type")
+            )
+        )
     )
     return Cleansed(clean, errors)
 
@@ -179,12 +192,16 @@ stock_late AS (
         ], lambda x: x IS NOT NULL)) END AS late
     FROM stock_parsed
 ),
-stock_clean AS (
-    SELECT CAST(day AS TIMESTAMP) AS available_on, pid AS product_id, pos,
-        CAST(sum(CAST(trunc(qty) AS BIGINT)) AS DECIMAL(10,5)) AS available_quantity,
+stock_merged AS (
+    SELECT day, pid, pos,
+        TRY_CAST(sum(CAST(trunc(qty) AS BIGINT)) AS DECIMAL(10,5)) AS available_quantity,
         first(CAST(cost AS DECIMAL(10,2)) ORDER BY ord) FILTER (WHERE cost IS NOT NULL) AS cost_per_item
     FROM stock_late WHERE len(late) = 0
     GROUP BY day, pid, pos
+),
+stock_clean AS (
+    SELECT CAST(day AS TIMESTAMP) AS available_on, pid AS product_id, pos, available_quantity, cost_per_item
+    FROM stock_merged WHERE available_quantity IS NOT NULL
 )
 """
 
@@ -195,4 +212,8 @@ CLEAN_STOCK_ERRORS_SQL = f"""WITH {BRAND_STEPS_SQL}, {CATEGORY_STEPS_SQL}, {PROD
 SELECT day_text AS available_on, product_id, pos, available_quantity, cost_per_item, unnest(early) AS stock_error_type
 FROM stock_early WHERE len(early) > 0
 UNION ALL
-SELECT day_text, product_id, pos, available_quantity, cost_per_item, unnest(late) FROM stock_late WHERE len(late) > 0"""
+SELECT day_text, product_id, pos, available_quantity, cost_per_item, unnest(late) FROM stock_late WHERE len(late) > 0
+UNION ALL
+SELECT l.day_text, l.product_id, l.pos, l.available_quantity, l.cost_per_item, 'inc_val'
+FROM stock_late l JOIN stock_merged m ON m.day = l.day AND m.pid = l.pid AND m.pos = l.pos
+WHERE len(l.late) = 0 AND m.available_quantity IS NULL"""
