@@ -12,7 +12,10 @@ from tillroll.sources import RawTables
 
 @pytest.fixture(scope="module")
 def layer(spark, data_root):
-    return CleanLayer(RawTables(spark, os.path.join(data_root, "odd")))
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return CleanLayer(RawTables(spark, path))
 
 
 def test_clean_tables_meet_their_constraints(layer):
