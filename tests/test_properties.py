@@ -60,14 +60,22 @@ def test_plans_have_no_python_and_no_cartesian(spark, small, name):
 
 
 def test_results_do_not_depend_on_partitioning(spark, small):
-    layer = CleanLayer(RawTables(spark, small, spread_small=False), stage_parents=False)
-    before = rows(layer.transactions.clean.collect())
+    def outputs(layer):
+        return [
+            rows(df.collect())
+            for df in (
+                layer.transactions.clean, layer.transactions.errors, layer.stock.clean, layer.stock.errors,
+                layer.products.clean, layer.products.errors,
+            )
+        ]
+
+    before = outputs(CleanLayer(RawTables(spark, small, spread_small=False), stage_parents=False))
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        again = CleanLayer(RawTables(spark, small, spread_small=False), stage_parents=False)
-        assert rows(again.transactions.clean.collect()) == before
+        again = outputs(CleanLayer(RawTables(spark, small, spread_small=True), stage_parents=False))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert again == before
 
 
 def test_refresh_rewrites_the_same_tables(spark, small, scratch_dir):
