@@ -67,3 +67,47 @@ def test_random_lines_and_snapshots(spark, scratch_dir, lines, snapshots):
     assert_same_rows(layer.transactions.errors.collect(), con.execute(CLEAN_TRANSACTIONS_ERRORS_SQL).fetchall(), "line errors")
     assert_same_rows(layer.stock.clean.collect(), con.execute(CLEAN_STOCK_SQL).fetchall(), "stock")
     assert_same_rows(layer.stock.errors.collect(), con.execute(CLEAN_STOCK_ERRORS_SQL).fetchall(), "stock errors")
+
+
+NAMES = ["ХЛЕБ", "ХЛЕБ", "батон", "1ХЛЕБ", "Х" * 40, None, "СУШКИ ", "сушки", "ВАФЛИ"]
+PRODUCT_IDS = ["100", "100", "24597873", "3", "0100", "н/д", "2147483648", "200"]
+CATEGORY_NAMES = ["Хлеб", "Хлеб", "Milk", "Я", "Сыр?", "НЕ ИСПОЛЬЗУЕМ", None, "b", "Чай"]
+
+product_row = st.tuples(
+    st.sampled_from(PRODUCT_IDS), st.sampled_from(NAMES), st.sampled_from(["C1", "C2", "431", None]),
+    st.sampled_from(["", "7"]), st.sampled_from(["5", "6", "1000", "9", None]),
+)
+category_row = st.tuples(st.sampled_from(["C1", "C2", "431", "C3"]), st.sampled_from(CATEGORY_NAMES))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(product_row, min_size=5, max_size=30), st.lists(category_row, min_size=3, max_size=12))
+def test_random_products_and_categories(spark, scratch_dir, products, categories):
+    from tillroll.plans.categories import CLEAN_CATEGORIES_ERRORS_SQL, CLEAN_CATEGORIES_SQL
+    from tillroll.plans.products import CLEAN_PRODUCTS_ERRORS_SQL, CLEAN_PRODUCTS_SQL
+
+    folder = os.path.join(scratch_dir, f"random-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    tables = _dims()
+    tables["brand"] = pd.DataFrame({"brand_id": ["5", "6", "1000"], "brand": ["B", "Чай", "NO BRAND"], "ord": [1, 2, 3]})
+    tables["category"] = pd.DataFrame(categories, columns=["category_id", "category_name"]).assign(
+        ord=range(len(categories))
+    )
+    tables["product"] = pd.DataFrame(products, columns=[
+        "product_id", "name_short", "category_id", "pricing_line_id", "brand_id",
+    ]).assign(ord=range(len(products)))
+    tables["transaction"] = pd.DataFrame(columns=[
+        "transaction_id", "product_id", "pos", "recorded_on", "quantity", "price", "price_full", "order_type_id",
+    ])
+    tables["stock"] = pd.DataFrame(columns=["available_on", "product_id", "pos", "available_quantity", "cost_per_item", "ord"])
+    for name, pdf in tables.items():
+        typed = pdf.astype({c: "string" for c in pdf.columns if c != "ord"})
+        if "ord" in typed:
+            typed = typed.astype({"ord": "int64"})
+        typed.to_parquet(os.path.join(folder, f"src_{name}.parquet"), index=False)
+    layer = CleanLayer(RawTables(spark, folder), stage_parents=False)
+    con = duck(folder)
+    assert_same_rows(layer.categories.clean.collect(), con.execute(CLEAN_CATEGORIES_SQL).fetchall(), "categories")
+    assert_same_rows(layer.categories.errors.collect(), con.execute(CLEAN_CATEGORIES_ERRORS_SQL).fetchall(), "cat errors")
+    assert_same_rows(layer.products.clean.collect(), con.execute(CLEAN_PRODUCTS_SQL).fetchall(), "products")
+    assert_same_rows(layer.products.errors.collect(), con.execute(CLEAN_PRODUCTS_ERRORS_SQL).fetchall(), "product errors")
