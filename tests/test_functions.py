@@ -44,7 +44,8 @@ def test_int_and_decimal_parsers(spark, values):
         if want is None:
             assert row["d"] is None, row["s"]
         else:
-            assert row["d"] is not None and row["d"] == want.quantize(Decimal(10) ** -18), row["s"]
+            # Generated numbers have at most 11 decimals, so the parsed value must equal them exactly.
+            assert row["d"] is not None and row["d"] == want, row["s"]
 
 
 def test_timestamps_and_day_numbers(spark):
