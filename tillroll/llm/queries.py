@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.byte_bpe import decode, default_ranks, encode, read_ranks
 from tillroll.llm.decontamination import find_leaks
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.near_dedup import near_duplicates
@@ -42,3 +43,15 @@ def run_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def run_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    ranks = read_ranks(default_ranks())
+    encoded = encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    return decode(encoded, ranks).select(
+        "doc_id",
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
