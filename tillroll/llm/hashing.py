@@ -15,7 +15,7 @@ import pyarrow as pa
 CHUNK_BYTES = 1 << 20
 
 _rng = np.random.default_rng(7)
-_BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PLACES = _rng.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -77,7 +77,7 @@ def token_hashes(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WO
     starts = np.flatnonzero(new)
     lengths = np.diff(starts, append=len(data))
     place = np.arange(len(data)) - np.repeat(starts, lengths)
-    sums = np.add.reduceat(_BYTE_CODES[data] * _powers_up_to(int(lengths.max()))[place], starts)
+    sums = np.add.reduceat(BYTE_CODES[data] * _powers_up_to(int(lengths.max()))[place], starts)
     words = kind[starts] != 0
     return mix(sums[words] + lengths[words].astype(np.uint64)), np.searchsorted(starts[words], offsets)
 

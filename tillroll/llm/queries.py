@@ -9,7 +9,9 @@ from tillroll.llm.byte_bpe import decode, default_ranks, encode, read_ranks
 from tillroll.llm.decontamination import find_leaks
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.near_dedup import near_duplicates
+from tillroll.llm.paragraphs import repeated_paragraphs
 from tillroll.llm.quality import held_out, learn_from_labels, quality_scores
+from tillroll.llm.repeats import remove_repeats
 
 GOOD_SCORE = 0.3
 
@@ -55,3 +57,20 @@ def run_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that also start earlier."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["stop"] - run["start"])
+    return remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id",
+        (F.octet_length("kept_bytes") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def run_repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs that repeat one of an earlier document, with the one that stays."""
+    return repeated_paragraphs(_table(spark, folder, "documents"))
