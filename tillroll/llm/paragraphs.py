@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.near_dedup import near_duplicates
 
 MIN_WORDS = 40
-BANDS = 24
-BAND_BINS = 3
+BANDS = 14
+BAND_BINS = 2
 _NUMBER_BITS = 20
 
 
@@ -36,8 +36,8 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, percent: in
     have none.  Documents without an id are ignored, and rows that repeat an id
     count as one document.
 
-    With 24 bands of 3 bins, paragraphs exactly at 75 % miss each other with a
-    probability of 2 in a million.  A paragraph's key packs its document and its
+    With 14 bands of 2 bins, paragraphs exactly at 75 % miss each other with a
+    probability of 1 in 100,000.  A paragraph's key packs its document and its
     number into one integer; ids from 2^43 or more lines than 2^20 stop the job.
     """
     line = F.col("paragraph")
