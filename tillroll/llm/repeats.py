@@ -197,10 +197,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Null and empty texts stay empty.  A document without an id is neither cut
     nor compared.  Rows that repeat an id and text count as one document.
     """
-    texts = docs.select("doc_id", "text")
+    # Both joins below read the same rows, so Spark shuffles the texts once.
+    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     marks = cut_lineage(
-        texts.where("doc_id IS NOT NULL")
-        .mapInArrow(_span_batches, "anchor long, span long, doc_id long, start int, stop int")
+        texts.mapInArrow(_span_batches, "anchor long, span long, doc_id long, start int, stop int")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "span", "doc_id", "start")
         .mapInArrow(_mark_batches, "anchor long, doc_id long, start int, stop int, unequal boolean")
@@ -215,6 +215,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     repeated = marks.where("NOT unequal").select("doc_id", "start", "stop").union(compared)
     runs = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return texts.join(runs, "doc_id", "left").mapInArrow(
+    nameless = docs.select("doc_id", "text", F.lit(None).cast("array<struct<start:int,stop:int>>")).where("doc_id IS NULL")
+    return texts.join(runs, "doc_id", "left").union(nameless).mapInArrow(
         _removal_batches, "doc_id long, kept_bytes binary, removed array<struct<start:int,stop:int>>"
     )
