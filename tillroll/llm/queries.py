@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import decode, default_ranks, encode, read_ranks
 from tillroll.llm.decontamination import find_leaks
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.near_dedup import near_duplicates
+from tillroll.llm.page_text import extract_text
 from tillroll.llm.paragraphs import repeated_paragraphs
+from tillroll.llm.personal_data import KINDS, find_personal_data
 from tillroll.llm.quality import held_out, learn_from_labels, quality_scores
 from tillroll.llm.repeats import remove_repeats
 
@@ -74,3 +76,29 @@ def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def run_repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs that repeat one of an earlier document, with the one that stays."""
     return repeated_paragraphs(_table(spark, folder, "documents"))
+
+
+def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the strict finds, and all spans as kind:start:end."""
+    names = F.array(*map(F.lit, KINDS))
+
+    def listed(spans: Column) -> Column:
+        shown = F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind_no"]), s["start"], s["stop"]))
+        return F.array_join(shown, ",")
+
+    def count(kind_no: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind_no"] == kind_no)).cast("long")
+
+    return find_personal_data(_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.array_sort(F.concat("base", "added"))).alias("spans"),
+        F.size("added").cast("long").alias("n_added"),
+    )
+
+
+def run_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
