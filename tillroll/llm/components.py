@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,19 @@ from tillroll.session import checkpoint_root
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared checkpoint folder and read it back from there."""
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    """Write a frame to the shared checkpoint folder and read it back from there.
+
+    Spark deletes the shuffle files behind a frame when its driver collects the
+    frame as garbage, which may take hours.  Collecting here keeps the disks of
+    the executors from filling with the files of steps that are over.
+    """
+    spark = frame.sparkSession
+    checkpoint_root(spark)
+    written = frame.checkpoint()
+    del frame
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return written
 
 
 def connected_components(links: DataFrame) -> DataFrame:

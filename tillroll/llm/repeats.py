@@ -11,6 +11,7 @@ reported with all its occurrences.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -141,11 +142,15 @@ def _repeat_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     for _, group in groupby(rows, key=lambda row: row[0]):
         spans = [(doc, start, piece) for _, doc, start, piece in group]
-        covered = set()
+        covered: dict[tuple[int, int], bytearray] = {}
         for size, places in maximal_repeats([piece for *_, piece in spans]):
-            places = sorted((spans[t][0], spans[t][1] + i) for t, i in places)
-            covered.update((doc, start, start + size) for doc, start in places[1:])
-        found.extend(covered)
+            first = min((spans[t][0], spans[t][1] + i) for t, i in places)
+            for t, i in places:
+                doc, start, piece = spans[t]
+                if (doc, start + i) != first:
+                    covered.setdefault((doc, start), bytearray(len(piece)))[i : i + size] = b"\1" * size
+        for (doc, start), marks in covered.items():
+            found += [(doc, start + run.start(), start + run.end()) for run in re.finditer(b"\1+", marks)]
         if len(found) > 50_000:
             yield batch_of(found)
             found = []
