@@ -6,6 +6,7 @@ All rows here are made up for the tests.
 from decimal import Decimal
 import datetime as dt
 
+from tillroll.plans.analytics import above_list_price_sales
 from tillroll.plans.brands import clean_brands
 from tillroll.plans.categories import clean_categories
 from tillroll.plans.products import clean_products
@@ -197,3 +198,34 @@ def test_stock_key_too_large_to_merge_is_quarantined(spark):
         ("2023-01-01", "1", "Магазин 1", "60000", "1.00", "inc_val"),
         ("2023-01-01", "1", "Магазин 1", "50000", "1.00", "inc_val"),
     ])
+
+
+def test_malformed_day_evicts_no_valid_row(spark):
+    products = spark.createDataFrame([(10000001, "Tea", "K1", 1, 5)], CLEAN["product"])
+    raw = frame(spark, "stock", [
+        ("44927", "10000001", "Магазин 1", "3", "2.00", 1),
+        ("2023-01-01", "10000001", "Магазин 1", "4", "2.00", 2),  # no day number, though it names the same day
+    ])
+    out = clean_stock(raw, products)
+    assert [(r.available_on.day, int(r.available_quantity)) for r in out.clean.collect()] == [(1, 3)]
+    assert [r.stock_error_type for r in out.errors.collect()] == ["inc_val"]
+
+
+def test_id_with_a_final_newline_is_malformed(spark):
+    out = clean_brands(frame(spark, "brand", [("12\n", "Alpha", 1), ("13", "Beta", 2)]))
+    assert rows(out.clean.collect()) == rows([(13, "Beta")])
+
+
+def test_small_markup_and_zero_list_price_count_as_above_list(spark):
+    noon = dt.datetime(2023, 1, 1, 12)
+    price = [("10.04", "10.00"), ("1.00", "0.00"), ("9.00", "10.00")]
+    lines = spark.createDataFrame(
+        [(f"{i}", 1, "A", noon, 1, Decimal(p), Decimal(f), "BUY") for i, (p, f) in enumerate(price)], CLEAN["transaction"]
+    )
+    products = spark.createDataFrame([(1, "Tea", "K1", 1, 5)], CLEAN["product"])
+    categories = spark.createDataFrame([("K1", "Чай")], CLEAN["category"])
+    brands = spark.createDataFrame([(5, "Alpha")], CLEAN["brand"])
+    stores = spark.createDataFrame([("A", "Mall")], CLEAN["stores"])
+    stock = spark.createDataFrame([(dt.datetime(2023, 1, 1), 1, "A", Decimal(3), Decimal(2))], CLEAN["stock"])
+    out = above_list_price_sales(lines, products, categories, brands, stores, stock).collect()
+    assert rows(out) == rows([("Mall", "Чай", 2, Decimal("11.04"), Decimal("1.00"))])

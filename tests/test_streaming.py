@@ -6,7 +6,9 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
+from tillroll import jobs
 from tillroll.plans.layer import CleanLayer
+from tillroll.schemas import RAW
 from tillroll.sources.raw import RawTables
 from tillroll.streaming import stock as stock_stream
 from tillroll.streaming import transactions as line_stream
@@ -75,3 +77,24 @@ def test_stock_stream_in_ord_order_with_restart(spark, odd_dir, scratch_dir):
     events = stock_stream.read_snapshot_events(spark, root)
     assert_same_rows(stock_stream.clean_sink(events).collect(), layer.stock.clean.collect(), "clean")
     assert_same_rows(stock_stream.quarantine_sink(events).collect(), layer.stock.errors.collect(), "errors")
+
+
+def test_stream_jobs_read_a_table_stored_as_parts(spark, data_root, scratch_dir):
+    """The stream entry points read a folder of part files whole, in any session time zone."""
+    small, parts = os.path.join(data_root, "sf0.001"), os.path.join(scratch_dir, "parts")
+    for name in RAW:
+        table = pq.read_table(os.path.join(small, f"src_{name}.parquet"))
+        _land(table, os.path.join(parts, f"src_{name}.parquet"), 2, 0, 2)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        lines = jobs.run_stream_clean_transactions(spark, parts).collect()
+        assert lines
+        assert_same_rows(lines, jobs.run_clean_transactions(spark, small).collect(), "lines")
+        assert_same_rows(
+            jobs.run_stream_clean_stock(spark, parts).collect(), jobs.run_clean_stock(spark, small).collect(), "stock"
+        )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    with pytest.raises(FileNotFoundError):
+        RawTables(spark, scratch_dir).is_folder("stock")

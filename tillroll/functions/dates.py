@@ -17,7 +17,7 @@ LAST_SPREADSHEET_DAY = 2958465
 def excel_day_to_date(c: Column | str) -> Column:
     """A day number written as digits ('44927' is 2023-01-01) as a date, else NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    n = F.when(c.rlike(r"^[0-9]+$"), c.try_cast("long"))
+    n = F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("long"))
     n = F.when(n <= F.lit(LAST_SPREADSHEET_DAY), n)
     shift = n + F.when(n < F.lit(SPREADSHEET_LEAP_BUG_DAY), F.lit(1)).otherwise(F.lit(0))
     return F.date_add(F.lit(SPREADSHEET_EPOCH).cast("date"), shift.cast("int"))

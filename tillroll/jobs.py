@@ -250,7 +250,9 @@ def run_cost_change_log(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def run_above_list_price_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.above_list_price_sales(mart(spark, raw_dir))
+    lay = layer(spark, raw_dir)
+    dimensions = lay.product_table, lay.category_table, lay.brand_table, lay.store_table, lay.stock_table
+    return analytics.above_list_price_sales(lay.transaction_table, *dimensions)
 
 
 def run_unsold_stocked_products(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -265,10 +267,18 @@ def run_sales_without_same_day_stock(spark: SparkSession, raw_dir: str) -> DataF
 
 # Streams over the arriving receipt lines and stock rows; each call runs until
 # the files present have been read, in a new folder for state and sinks.
+def _arriving(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """A raw table as a stream of its files, whether it is one file or a folder of parts."""
+    raw = RawTables(spark, raw_dir)
+    if raw.is_folder(name):
+        return read_raw_stream(spark, raw.path(name), name)
+    return read_raw_stream(spark, raw_dir, name, glob=f"src_{name}.parquet")
+
+
 def _line_stream(spark: SparkSession, raw_dir: str, with_mart: bool) -> tuple[CleanLayer, str]:
     lay = layer(spark, raw_dir)
     root = run_folder(spark, "line-stream")
-    source = read_raw_stream(spark, raw_dir, "transaction", glob="src_transaction.parquet")
+    source = _arriving(spark, raw_dir, "transaction")
     inputs = None
     if with_mart:
         inputs = {
@@ -296,7 +306,7 @@ def run_stream_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
 def run_stream_clean_stock(spark: SparkSession, raw_dir: str) -> DataFrame:
     lay = layer(spark, raw_dir)
     root = run_folder(spark, "stock-stream")
-    source = read_raw_stream(spark, raw_dir, "stock", glob="src_stock.parquet")
+    source = _arriving(spark, raw_dir, "stock")
     start_snapshot_stream(source, lay.product_table, root).awaitTermination()
     return stock_stream.clean_sink(stock_stream.read_snapshot_events(spark, root))
 

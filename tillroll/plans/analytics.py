@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.plans.mart import build_mart
 from tillroll.functions import period_start, rounded_mean, to_day
 from tillroll.plans.sqltext import rounded_ratio
 
@@ -222,13 +223,21 @@ def cost_change_log(stock: DataFrame) -> DataFrame:
     )
 
 
-def above_list_price_sales(mart: DataFrame) -> DataFrame:
-    """Lines sold above their list price (negative discount) per store and category."""
-    above = mart.where(F.col("sale") < 0)
-    return above.groupBy("pos_name", "category_name").agg(
+def above_list_price_sales(
+    lines: DataFrame, products: DataFrame, categories: DataFrame, brands: DataFrame, stores: DataFrame, stock: DataFrame
+) -> DataFrame:
+    """Mart lines sold above their list price, per store and category.
+
+    Prices are compared themselves: the mart's rounded discount hides small
+    markups and is empty where the list price is 0.  ``max_markup`` is the
+    largest amount by which a unit price exceeded its list price.
+    """
+    above = lines.where(F.col("price") > F.col("price_full"))
+    sold = build_mart(above, products, categories, brands, stores, stock, keep=("price_full",))
+    return sold.groupBy("pos_name", "category_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
-        F.max(-F.col("sale")).cast("decimal(10,2)").alias("max_markup"),
+        F.max(F.col("price") - F.col("price_full")).cast("decimal(10,2)").alias("max_markup"),
     )
 
 
@@ -330,7 +339,14 @@ FROM (SELECT *, lag(cost_per_item) OVER (PARTITION BY product_id, pos ORDER BY a
 WHERE previous_cost IS NOT NULL AND previous_cost <> cost_per_item"""
 )
 ABOVE_LIST_PRICE_SALES_SQL = _over_layer(
-    """SELECT pos_name, category_name, count(*) AS n_lines, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue,
-    CAST(max(-sale) AS DECIMAL(10,2)) AS max_markup
-FROM mart WHERE sale < 0 GROUP BY 1, 2"""
+    """SELECT s.pos_name, c.category_name, count(*) AS n_lines,
+    CAST(sum(round(t.price * t.quantity, 2)) AS DECIMAL(20,2)) AS revenue,
+    CAST(max(t.price - t.price_full) AS DECIMAL(10,2)) AS max_markup
+FROM tx_clean t
+JOIN stock_clean k ON k.product_id = t.product_id AND k.pos = t.pos
+    AND CAST(k.available_on AS DATE) = CAST(t.recorded_on AS DATE)
+JOIN store_clean s ON s.pos = t.pos
+LEFT JOIN prod_clean p ON p.product_id = t.product_id
+LEFT JOIN cat_clean c ON c.category_id = p.category_id
+WHERE t.price > t.price_full GROUP BY 1, 2"""
 )

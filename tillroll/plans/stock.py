@@ -63,7 +63,7 @@ def flag_stock_rows(
         ),
     )
     rows = stage(rows)
-    key = ["_day_text", "product_id", "pos"]
+    key = ["_day", "product_id", "pos"]
     survivors = rows if per_row else evict_by_key(rows, F.size("_early") > 0, key)
 
     products = clean_products.select(F.col("product_id").alias("_pid")).distinct().withColumn("_known", F.lit(True))
@@ -173,7 +173,7 @@ stock_survivors AS (
     SELECT * FROM stock_early s
     WHERE len(early) = 0 AND NOT EXISTS (
         SELECT 1 FROM stock_early c
-        WHERE len(c.early) > 0 AND c.day_text IS NOT DISTINCT FROM s.day_text
+        WHERE len(c.early) > 0 AND c.day IS NOT DISTINCT FROM s.day
           AND c.product_id IS NOT DISTINCT FROM s.product_id AND c.pos IS NOT DISTINCT FROM s.pos
     )
 ),

@@ -52,6 +52,14 @@ class RawTables:
         df = _conform(self.spark.read.format(self.file_format).load(self.path(name)), name)
         return spread(df) if self.spread_small else df
 
+    def is_folder(self, name: str) -> bool:
+        """Is the table stored as a folder of part files?  Raises when it is missing."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            raise FileNotFoundError(self.path(name))
+        return fs.getFileStatus(path).isDirectory()
+
     def fingerprint(self) -> tuple:
         """(path, size, modification time) of every file of the six inputs, as
         listed by the Hadoop file system; changes when any input changes."""
