@@ -22,8 +22,8 @@ from tillroll.session import run_folder
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     weights = learn_from_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = quality_scores(docs.withColumn("_scored_text", docs["text"]), weights)
-    return scored.where(scored["score"] >= GOOD_SCORE).withColumnRenamed("_scored_text", "text").select(docs.columns)
+    scored = quality_scores(docs, weights, keep_text=True)
+    return scored.where(scored["score"] >= GOOD_SCORE).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,12 +20,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.hashing import small_batches
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Unicode white space.  No word goes on from other text into white space, so a
 # text may first be cut there, into chunks that common texts share.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK_PATTERN = f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+"
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 REMEMBERED_LENGTH = 64
 
 
@@ -112,7 +114,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = _encoder(shared)
-        for batch in batches:
+        for batch in small_batches(batches):
             tokens = pa.array((to_ids(text.as_py() or "") for text in batch.column(text_column)), pa.binary())
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), tokens], names=[*kept, "tokens"])
 
@@ -127,7 +129,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = {rank: token for token, rank in shared.value.items()}
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = (memoryview(t.as_py() or b"").cast("I") for t in batch.column("tokens"))
             decoded = pa.array((b"".join(map(pieces.__getitem__, i)) for i in ids), pa.binary())
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), decoded], names=[*kept, "decoded"])

@@ -28,6 +28,13 @@ WORDS_AND_MARKS[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = 2
 _powers = np.ones(1, np.uint64)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds few results at a time."""
+    for batch in batches:
+        for row in range(0, batch.num_rows, rows):
+            yield batch.slice(row, rows)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

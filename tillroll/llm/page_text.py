@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.hashing import small_batches
+
 BLOCKS = set(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -226,7 +228,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     kept = [name for name in pages.columns if name not in ("html", "text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = pa.array((main_text(html.as_py() or "", shared.value) for html in batch.column("html")), pa.string())
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), texts], names=[*kept, "text"])
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.hashing import WORDS_AND_MARKS, mix, text_chunks, token_hashes
+from tillroll.llm.hashing import WORDS_AND_MARKS, mix, small_batches, text_chunks, token_hashes
 
 BUCKETS = 1 << 18
 TRAINING_ROWS = 10_000
@@ -96,17 +96,18 @@ def train_quality_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> n
     return np.array(rows[0].weights) if rows else np.zeros(BUCKETS + 1)
 
 
-def quality_scores(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def quality_scores(docs: DataFrame, weights: np.ndarray, keep_text: bool = False) -> DataFrame:
     """Add ``score``, the probability from 0 to 1 that a text is good, to (doc_id, text, ...) rows.
 
-    Null and empty texts score by the bias alone.  The text itself is not returned.
+    Null and empty texts score by the bias alone.  The text itself is returned
+    only with ``keep_text``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
-    kept = [name for name in docs.columns if name not in ("text", "score")]
+    kept = [name for name in docs.columns if name != "score" and (keep_text or name != "text")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             logits = np.full(batch.num_rows, weights[BUCKETS])
             for row, data, offsets in text_chunks(batch.column("text")):
                 buckets, owner = ngram_buckets(data, offsets)
@@ -118,7 +119,7 @@ def quality_scores(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, scores], names=[*kept, "score"])
 
     schema = docs.select(kept).withColumn("score", F.lit(0.0)).schema
-    return docs.select(*kept, "text").mapInArrow(score, schema)
+    return docs.select(*kept, *([] if keep_text else ["text"])).mapInArrow(score, schema)
 
 
 def held_out(doc_id: Column) -> Column:
