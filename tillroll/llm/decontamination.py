@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 MASKS = ("1101100101", "1010011011")
 COMPARED_WORDS = 15
 MATCH_SHARE = 0.75
-FILTER_CELLS = 1 << 20
+FILTER_CELLS = 1 << 18
 MAX_FILTERED_SEEDS = 1 << 18
 
 
