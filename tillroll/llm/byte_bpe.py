@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # text may first be cut there, into chunks that common texts share.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK_PATTERN = f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+"
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_LENGTH = 64
 
 
