@@ -19,7 +19,7 @@ def layer(spark, data_root):
 
 
 def test_clean_tables_meet_their_constraints(layer):
-    tables = {name: part.clean for name, part in layer.by_entity().items()}
+    tables = {name: part.clean for name, part in layer.load_all().items()}
     for name, df in tables.items():
         assert check_primary_key(df, CLEAN_KEYS[name]).count() == 0, name
     assert check_not_null(tables["product"], ["product_id", "name_short", "category_id", "brand_id"]).count() == 0

@@ -2,6 +2,8 @@
 
     python -m tillroll refresh --raw /data/raw --warehouse /data/warehouse
     python -m tillroll run reorder_recommendations --raw /data/raw --out /data/reports/reorder
+    python -m tillroll rebuild-mart --warehouse /data/warehouse
+    python -m tillroll report --warehouse /data/warehouse --out /data/reports
     python -m tillroll list
 """
 
@@ -13,7 +15,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from tillroll import jobs
-from tillroll.plans.warehouse import refresh_warehouse
+from tillroll.plans.publishing import publish_reports
+from tillroll.plans.warehouse import rebuild_mart, refresh_warehouse
 from tillroll.session import RECOMMENDED_CONF
 from tillroll.sources import RawTables, Warehouse
 
@@ -33,6 +36,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("name", choices=job_names())
     run.add_argument("--raw", required=True)
     run.add_argument("--out", default=None, help="write the result as Parquet here (default: show it)")
+    rebuild = sub.add_parser("rebuild-mart", help="replace the mart of a loaded warehouse from its clean tables")
+    rebuild.add_argument("--warehouse", required=True)
+    rebuild.add_argument("--load-ts", default=None)
+    report = sub.add_parser("report", help="write all dashboard reports from the mart of a loaded warehouse")
+    report.add_argument("--warehouse", required=True)
+    report.add_argument("--out", required=True, help="new folder for one table per report")
+    report.add_argument("--category", default=None, help="category of the product reports (default: the best-selling)")
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -47,6 +57,13 @@ def main(argv: list[str] | None = None) -> int:
         mart = refresh_warehouse(RawTables(spark, args.raw), Warehouse(spark, args.warehouse), args.load_ts)
         print(f"mart rows: {mart.count()}")
         return 0
+    if args.command == "rebuild-mart":
+        print(f"mart rows: {rebuild_mart(Warehouse(spark, args.warehouse), args.load_ts).count()}")
+        return 0
+    if args.command == "report":
+        loaded = Warehouse(spark, args.warehouse).read("dm", "finalmart")
+        publish_reports(loaded, args.out, args.category).show(50, truncate=False)
+        return 0
     result = getattr(jobs, f"run_{args.name}")(spark, args.raw)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import analytics, audits, reports, warehouse
-from tillroll.plans.layer import CleanLayer
+from tillroll.plans import analytics, audits, publishing, reports, warehouse
+from tillroll.plans.layer import ENTITIES, CleanLayer
 from tillroll.plans.mart import REPORT_LOAD_TS
 from tillroll.session import run_folder
 from tillroll.sources.layers import Warehouse
@@ -39,53 +39,53 @@ def _raw(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return {name: raw.read(name) for name in ("brand", "category", "product", "stock", "stores", "transaction")}
 
 
-# Cleansing jobs: clean tables and their quarantine tables.
+# Cleansing jobs: each writes its clean and its quarantine table and returns one of them.
 def run_clean_brands(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return layer(spark, raw_dir).brands.clean
+    return layer(spark, raw_dir).load("brand").clean
 
 
 def run_clean_brands_errors(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return layer(spark, raw_dir).brands.errors
+    return layer(spark, raw_dir).load("brand").errors
 
 
 def run_clean_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return layer(spark, raw_dir).categories.clean
+    return layer(spark, raw_dir).load("category").clean
 
 
 def run_clean_categories_errors(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return layer(spark, raw_dir).categories.errors
+    return layer(spark, raw_dir).load("category").errors
 
 
 def run_clean_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return layer(spark, raw_dir).products.clean
+    return layer(spark, raw_dir).load("product").clean
 
 
 def run_clean_products_errors(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return layer(spark, raw_dir).products.errors
+    return layer(spark, raw_dir).load("product").errors
 
 
 def run_load_stores(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return layer(spark, raw_dir).stores.clean
+    return layer(spark, raw_dir).load("stores").clean
 
 
 def run_load_stores_errors(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return layer(spark, raw_dir).stores.errors
+    return layer(spark, raw_dir).load("stores").errors
 
 
 def run_clean_stock(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return layer(spark, raw_dir).stock.clean
+    return layer(spark, raw_dir).load("stock").clean
 
 
 def run_clean_stock_errors(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return layer(spark, raw_dir).stock.errors
+    return layer(spark, raw_dir).load("stock").errors
 
 
 def run_clean_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return layer(spark, raw_dir).transactions.clean
+    return layer(spark, raw_dir).load("transaction").clean
 
 
 def run_clean_transactions_errors(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return layer(spark, raw_dir).transactions.errors
+    return layer(spark, raw_dir).load("transaction").errors
 
 
 def run_build_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -194,6 +194,12 @@ def run_daily_category_product_stock(spark: SparkSession, raw_dir: str) -> DataF
     return reports.daily_category_product_stock(mart(spark, raw_dir))
 
 
+def run_publish_dashboard_reports(spark: SparkSession, raw_dir: str, category: str | None = None) -> DataFrame:
+    """All dashboard reports written from the loaded mart; one row per report."""
+    loaded = mart(spark, raw_dir)
+    return publishing.publish_reports(loaded, run_folder(spark, "reports"), category)
+
+
 # Analyses over the mart, the clean lines and the clean stock.
 def run_revenue_by_brand(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.revenue_by_brand(mart(spark, raw_dir))
@@ -255,6 +261,11 @@ def run_above_list_price_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.above_list_price_sales(lay.transaction_table, *dimensions)
 
 
+def run_stock_flow_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return analytics.stock_flow_reconciliation(lay.transaction_table, lay.stock_table, lay.store_table)
+
+
 def run_unsold_stocked_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     lay = layer(spark, raw_dir)
     return analytics.unsold_stocked_products(lay.stock_table, lay.transaction_table)
@@ -347,12 +358,12 @@ def run_duplicate_product_names(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_quarantine_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     lay = layer(spark, raw_dir)
-    return audits.quarantine_summary(spark, {k: v.errors for k, v in lay.by_entity().items()})
+    return audits.quarantine_summary(spark, {k: lay.error_table(k) for k in ENTITIES})
 
 
 def run_load_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     lay = layer(spark, raw_dir)
-    parts = lay.by_entity()
+    parts = lay.load_all()
     return audits.load_reconciliation(
         _raw(spark, raw_dir), {k: v.clean for k, v in parts.items()}, {k: v.errors for k, v in parts.items()}
     )

@@ -135,6 +135,38 @@ def average_daily_units(lines: DataFrame) -> DataFrame:
     )
 
 
+def stock_flow_reconciliation(lines: DataFrame, stock: DataFrame, stores: DataFrame) -> DataFrame:
+    """How much stock appeared (above 0) or vanished (below 0) between snapshots beyond what was sold.
+
+    A snapshot shows the stock at the start of its day; returns count as
+    negative sales.  Snapshots and daily sales of a product in a store run
+    through one window, so each sale falls to the last snapshot up to its day.
+    """
+    units = F.when(F.col("order_type_id") == "RETURN", -F.col("quantity")).otherwise(F.col("quantity"))
+    sales = (
+        lines.where("recorded_on IS NOT NULL")
+        .groupBy("product_id", "pos", to_day("recorded_on").alias("day"))
+        .agg(F.sum(units.cast("long")).alias("units"))
+    )
+    snapshots = stock.join(stores.select("pos"), "pos", "left_semi").select(
+        "product_id", "pos", to_day("available_on").alias("day"), F.col("available_quantity").alias("opening")
+    )
+    so_far = Window.partitionBy("product_id", "pos").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    following = Window.partitionBy("product_id", "pos").orderBy("from_day")
+    return (
+        snapshots.join(sales, ["product_id", "pos", "day"], "full")
+        .withColumn("sold_before", F.coalesce(F.sum("units").over(so_far), F.lit(0)))
+        .where("opening IS NOT NULL")
+        .withColumnRenamed("day", "from_day")
+        .withColumn("to_day", F.lead("from_day").over(following))
+        .withColumn("closing", F.lead("opening").over(following))
+        .withColumn("sold", F.lead("sold_before").over(following) - F.col("sold_before"))
+        .where("to_day IS NOT NULL")
+        .select("product_id", "pos", "from_day", "to_day", "opening", "closing", "sold")
+        .withColumn("unexplained", F.expr("cast(closing - opening + sold AS decimal(38,5))"))
+    )
+
+
 def stock_days_of_cover(lines: DataFrame, stock: DataFrame) -> DataFrame:
     """Days the latest stock of each product and store lasts at its average daily sales.
 
@@ -307,6 +339,18 @@ LEFT JOIN (SELECT product_id, pos, sum(quantity) AS units FROM {_LINES} GROUP BY
 LEFT JOIN (SELECT date_diff('day', min(CAST(recorded_on AS DATE)), max(CAST(recorded_on AS DATE))) + 1 AS span
            FROM {_LINES}) sp ON true"""
 )
+STOCK_FLOW_RECONCILIATION_SQL = _over_layer(
+    """SELECT s.product_id, s.pos, s.from_day, s.to_day, s.opening, s.closing, CAST(coalesce(sum(t.units), 0) AS BIGINT) AS sold,
+    CAST(s.closing - s.opening + coalesce(sum(t.units), 0) AS DECIMAL(38,5)) AS unexplained
+FROM (SELECT product_id, pos, CAST(available_on AS DATE) AS from_day, available_quantity AS opening,
+          lead(CAST(available_on AS DATE)) OVER w AS to_day, lead(available_quantity) OVER w AS closing
+      FROM stock_clean WHERE pos IN (SELECT pos FROM store_clean)
+      WINDOW w AS (PARTITION BY product_id, pos ORDER BY available_on)) s
+LEFT JOIN (SELECT product_id, pos, CAST(recorded_on AS DATE) AS day,
+               CASE WHEN order_type_id = 'RETURN' THEN -quantity ELSE quantity END AS units FROM tx_clean) t
+    ON t.product_id = s.product_id AND t.pos = s.pos AND t.day >= s.from_day AND t.day < s.to_day
+WHERE s.to_day IS NOT NULL GROUP BY s.product_id, s.pos, s.from_day, s.to_day, s.opening, s.closing"""
+)
 REVENUE_BY_ORDER_TYPE_SQL = _over_layer(
     f"""SELECT order_type_id, count(*) AS n_lines, CAST(sum(quantity) AS BIGINT) AS units,
     CAST(sum(price * quantity) AS DECIMAL(38,2)) AS value FROM {_LINES} GROUP BY 1"""

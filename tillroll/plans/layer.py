@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import itertools
-import os
 import threading
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -20,15 +17,29 @@ from tillroll.plans.products import clean_products
 from tillroll.plans.stock import clean_stock
 from tillroll.plans.stores import load_stores
 from tillroll.plans.transactions import clean_transactions
-from tillroll.session import run_folder
+from tillroll.schemas import CLEAN, struct
+from tillroll.session import run_folder, written
+from tillroll.sources.layers import Warehouse
 from tillroll.sources.raw import RawTables
 
+# Entity: (its cleansing job, its stored clean table), as attributes of CleanLayer.
+ENTITIES = {
+    "brand": ("brands", "brand_table"),
+    "category": ("categories", "category_table"),
+    "stores": ("stores", "store_table"),
+    "product": ("products", "product_table"),
+    "stock": ("stock", "stock_table"),
+    "transaction": ("transactions", "transaction_table"),
+}
 
 _SHARED_LOCK = threading.Lock()
 
 
 class CleanLayer:
-    """Lazy DataFrames of every cleansing job over one set of raw inputs.
+    """Every cleansing job over one set of raw inputs, and the tables they write.
+
+    The tables go to a warehouse in a new folder under the session's checkpoint
+    folder, each when it is first needed.
 
     Brands, categories and stores depend on raw inputs only; products on the
     clean categories and brands; stock and receipt lines on the clean products
@@ -38,16 +49,19 @@ class CleanLayer:
     def __init__(self, raw: RawTables, stage_parents: bool = True):
         self.raw = raw
         self.stage_parents = stage_parents
-        self._stage_dir: str | None = None
-        self._marts: dict[str, DataFrame] = {}
+        self._errors: dict[str, DataFrame] = {}
+        self._mart: tuple[str, DataFrame] | None = None
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.raw.spark, run_folder(self.raw.spark, "warehouse"))
 
-    def _stage(
-        self, df: DataFrame, name: str, partition_by: str | None = None, within: tuple[str, ...] = ()
+    def _store(
+        self, df: DataFrame, layer: str, table: str, partition_by: str | None = None, within: tuple[str, ...] = ()
     ) -> DataFrame:
-        """Store a clean parent table that several jobs read, cutting its lineage.
+        """Write a table of the warehouse and read it back, cutting its lineage.
 
-        The table is written once to a new folder under the session's
-        checkpoint folder (shared storage on a cluster) and read back, so later
+        The table replaces what the warehouse held under its name.  Later
         plans start from stored data with known size instead of repeating the
         parent's cleansing, and a lost executor never forces it to rerun.
 
@@ -57,26 +71,27 @@ class CleanLayer:
         """
         if not self.stage_parents:
             return df
-        if self._stage_dir is None:
-            self._stage_dir = run_folder(df.sparkSession, "stage")
-        path = os.path.join(self._stage_dir, f"{name}-{uuid.uuid4().hex[:8]}")
-        writer = df.write.mode("errorifexists")
+        path = self.warehouse.path(layer, table)
+        writer = df.write.mode("overwrite")
         if partition_by is not None:
-            ranged = df.repartitionByRange(partition_by, *within)
-            writer = ranged.write.mode("errorifexists").partitionBy(partition_by)
+            writer = df.repartitionByRange(partition_by, *within).write.mode("overwrite").partitionBy(partition_by)
         writer.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    def _stager(self, name: str, limit: int = 1):
-        """A stage hook that stores the first ``limit`` frames it is given (the
-        ones feeding several branches) and passes later ones through."""
-        counter = itertools.count()
+    def _stage(self, df: DataFrame) -> DataFrame:
+        """Write a frame that feeds several branches of a job, so that none recomputes it."""
+        return written(df, "stage") if self.stage_parents else df
 
-        def stage(df: DataFrame) -> DataFrame:
-            n = next(counter)
-            return self._stage(df, f"{name}_{n}") if n < limit else df
+    def load(self, entity: str) -> Cleansed:
+        """The clean and the quarantine table of an entity, written to the warehouse and read from it."""
+        clean = getattr(self, ENTITIES[entity][1]).select(struct(CLEAN[entity]).names)
+        return Cleansed(clean, self.error_table(entity))
 
-        return stage
+    def error_table(self, entity: str) -> DataFrame:
+        if entity not in self._errors:
+            job = getattr(self, ENTITIES[entity][0])
+            self._errors[entity] = self._store(job.errors, "error", entity)
+        return self._errors[entity]
 
     _shared: dict[tuple, "CleanLayer"] = {}
 
@@ -106,15 +121,15 @@ class CleanLayer:
 
     @cached_property
     def brand_table(self) -> DataFrame:
-        return self._stage(self.brands.clean, "brand")
+        return self._store(self.brands.clean, "dds", "brand")
 
     @cached_property
     def category_table(self) -> DataFrame:
-        return self._stage(self.categories.clean, "category")
+        return self._store(self.categories.clean, "dds", "category")
 
     @cached_property
     def store_table(self) -> DataFrame:
-        return self._stage(self.stores.clean, "stores")
+        return self._store(self.stores.clean, "dds", "stores")
 
     @cached_property
     def products(self) -> Cleansed:
@@ -122,49 +137,39 @@ class CleanLayer:
 
     @cached_property
     def product_table(self) -> DataFrame:
-        return self._stage(self.products.clean, "product")
+        return self._store(self.products.clean, "dds", "product")
 
     @cached_property
     def stock(self) -> Cleansed:
-        return clean_stock(self.raw.stock(), self.product_table, stage=self._stager("stock_rows"))
+        return clean_stock(self.raw.stock(), self.product_table, stage=self._stage)
 
     @cached_property
     def stock_table(self) -> DataFrame:
         """Clean stock, stored partitioned by day (``available_day``), so a join on
         the day reads only the days its other side holds."""
         by_day = self.stock.clean.withColumn("available_day", F.to_date("available_on"))
-        return self._stage(by_day, "stock", partition_by="available_day", within=("product_id", "pos"))
+        return self._store(by_day, "dds", "stock", partition_by="available_day", within=("product_id", "pos"))
 
     @cached_property
     def transactions(self) -> Cleansed:
-        return clean_transactions(
-            self.raw.transaction(), self.product_table, self.store_table, stage=self._stager("coded_lines")
-        )
+        return clean_transactions(self.raw.transaction(), self.product_table, self.store_table, stage=self._stage)
 
-    def by_entity(self) -> dict[str, Cleansed]:
-        return {
-            "brand": self.brands,
-            "category": self.categories,
-            "stores": self.stores,
-            "product": self.products,
-            "stock": self.stock,
-            "transaction": self.transactions,
-        }
+    def load_all(self) -> dict[str, Cleansed]:
+        return {entity: self.load(entity) for entity in ENTITIES}
 
     @cached_property
     def transaction_table(self) -> DataFrame:
-        return self._stage(self.transactions.clean, "transaction")
+        return self._store(self.transactions.clean, "dds", "transaction")
 
     def lines_at_stores(self) -> DataFrame:
         """Clean receipt lines whose store is in the clean store table."""
         return self.transaction_table.join(self.store_table.select("pos"), "pos", "left_semi")
 
     def mart_table(self, load_ts: dt.datetime | str) -> DataFrame:
-        """The mart stamped with ``load_ts``, written once and shared by the reports."""
-        key = str(load_ts)
-        if key not in self._marts:
-            self._marts[key] = self._stage(self.mart(load_ts), f"mart_{len(self._marts)}")
-        return self._marts[key]
+        """The mart table, shared by the reports.  A load with another ``load_ts`` replaces it."""
+        if self._mart is None or self._mart[0] != str(load_ts):
+            self._mart = str(load_ts), self._store(self.mart(load_ts), "dm", "finalmart")
+        return self._mart[1]
 
     def mart(self, load_ts: dt.datetime | str | None = None) -> DataFrame:
         return build_mart(

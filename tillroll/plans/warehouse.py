@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +16,7 @@ from tillroll.plans.products import clean_products
 from tillroll.plans.stock import clean_stock
 from tillroll.plans.stores import load_stores
 from tillroll.plans.transactions import clean_transactions
+from tillroll.session import written
 from tillroll.sources.layers import Warehouse
 from tillroll.sources.raw import RawTables
 
@@ -23,23 +24,6 @@ from tillroll.sources.raw import RawTables
 APPEND_CUTOFF = "2023-07-01 00:00:00"
 
 
-class _Staging:
-    """Persists frames that feed two outputs and releases them after the writes."""
-
-    def __init__(self):
-        self.frames: list[DataFrame] = []
-
-    def __call__(self, df: DataFrame) -> DataFrame:
-        staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self.frames.append(staged)
-        return staged
-
-    def release(self) -> None:
-        for df in self.frames:
-            df.unpersist()
-        self.frames.clear()
-
-
 def _write_pair(warehouse: Warehouse, entity: str, result: Cleansed) -> None:
     warehouse.write(result.clean, "dds", entity)
     warehouse.write(result.errors, "error", entity)
@@ -62,28 +46,18 @@ def refresh_warehouse(raw: RawTables, warehouse: Warehouse, load_ts: dt.datetime
         "product",
         clean_products(raw.product(), warehouse.read("dds", "category"), warehouse.read("dds", "brand")),
     )
-    staging = _Staging()
-    try:
-        _write_pair(warehouse, "stock", clean_stock(raw.stock(), warehouse.read("dds", "product"), stage=staging))
-        _write_pair(
-            warehouse,
-            "transaction",
-            clean_transactions(
-                raw.transaction(), warehouse.read("dds", "product"), warehouse.read("dds", "stores"), stage=staging
-            ),
-        )
-    finally:
-        staging.release()
-    mart = build_mart(
-        warehouse.read("dds", "transaction"),
-        warehouse.read("dds", "product"),
-        warehouse.read("dds", "category"),
-        warehouse.read("dds", "brand"),
-        warehouse.read("dds", "stores"),
-        warehouse.read("dds", "stock"),
-        load_ts,
-    )
-    warehouse.write(mart, "dm", "finalmart")
+    stage = partial(written, purpose="refresh")
+    products = warehouse.read("dds", "product")
+    _write_pair(warehouse, "stock", clean_stock(raw.stock(), products, stage=stage))
+    lines = clean_transactions(raw.transaction(), products, warehouse.read("dds", "stores"), stage=stage)
+    _write_pair(warehouse, "transaction", lines)
+    return rebuild_mart(warehouse, load_ts)
+
+
+def rebuild_mart(warehouse: Warehouse, load_ts: dt.datetime | str | None = None) -> DataFrame:
+    """Replace the mart by one built from the clean tables of the warehouse; raw inputs are not read."""
+    parents = ("transaction", "product", "category", "brand", "stores", "stock")
+    warehouse.write(build_mart(*(warehouse.read("dds", name) for name in parents), load_ts), "dm", "finalmart")
     return warehouse.read("dm", "finalmart")
 
 
