@@ -51,9 +51,10 @@ def test_mart_accounts_for_every_clean_line(spark, small):
     assert mart + missing == lines
 
 
-@pytest.mark.parametrize("name", ["run_clean_transactions", "run_clean_stock", "run_build_mart", "run_clean_products"])
+@pytest.mark.parametrize("name", ["transactions", "stock", "mart", "products"])
 def test_plans_have_no_python_and_no_cartesian(spark, small, name):
-    df = getattr(jobs, name)(spark, small)
+    layer = CleanLayer(RawTables(spark, small))
+    df = layer.mart() if name == "mart" else getattr(layer, name).clean
     plan = df._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, node
