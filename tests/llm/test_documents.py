@@ -9,6 +9,7 @@ from tillroll.llm.decontamination import find_leaks
 from tillroll.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.paragraphs import remove_repeated_paragraphs, repeated_paragraphs
+from tillroll.llm.passages import repeated_passages
 from tillroll.llm.repeats import maximal_repeats, remove_repeats
 
 
@@ -112,3 +113,41 @@ def test_repeated_paragraphs(documents, odd_documents):
     assert kept[2] == "short line" and kept[1].endswith(shared)
     assert {r.doc_id for r in repeated_paragraphs(odd_documents).collect()} == {5}
     assert repeated_paragraphs(odd_documents.limit(0)).count() == 0
+
+
+def _repeated_words(texts, length=50):
+    seen, found = set(), set()
+    for i, text in sorted(texts.items()):
+        words = (text or "").lower().split()
+        for k in range(len(words) - length + 1):
+            run = tuple(words[k : k + length])
+            if run in seen:
+                found |= {(i, n) for n in range(k, k + length)}
+            seen.add(run)
+    return found
+
+
+def test_repeated_passages_equal_brute_force(documents, odd_documents):
+    rng = random.Random(5)
+    passages = [prose(i, 90).split() for i in range(4)]
+    texts = {1000: None, 1001: "", 1002: "a b " * 80}
+    for i in range(40):
+        words = [*prose(100 + i, 30).split(), *rng.choice(passages)[rng.randint(0, 45) :], *prose(200 + i, 7).split()]
+        words += rng.choice(passages)[: rng.randint(45, 90)]
+        # Half of the texts are one long line, the others are wrapped.
+        texts[i] = " ".join(words) if i % 2 else "\n".join(" ".join(words[k : k + 12]) for k in range(0, len(words), 12))
+    rows = repeated_passages(documents(list(texts.items()))).collect()
+    assert {(r.doc_id, n) for r in rows for n in range(r.start_word, r.stop_word)} == _repeated_words(texts)
+    for r in rows:
+        run, kept = texts[r.doc_id].split()[r.start_word : r.stop_word], texts[r.kept_doc_id].split()[r.kept_start_word :]
+        assert run == kept[: len(run)] and (r.kept_doc_id, r.kept_start_word) < (r.doc_id, r.start_word)
+        assert r.paragraph == (0 if r.doc_id % 2 or r.doc_id > 999 else r.start_word // 12)
+    assert {r.doc_id for r in repeated_passages(odd_documents).collect()} == {5}
+    assert repeated_passages(odd_documents.limit(0)).count() == 0
+
+
+def test_removal_cuts_a_passage_out_of_a_longer_line(documents):
+    shared = prose(1, 60)
+    docs = documents([(1, f"{prose(2, 90)} {shared}"), (2, f"own {shared} {prose(3, 90)}\n{shared}\nend")])
+    kept = {r.doc_id: r.text for r in remove_repeated_paragraphs(docs).collect()}
+    assert kept == {1: f"{prose(2, 90)} {shared}", 2: f"own  {prose(3, 90)}\nend"}

@@ -2,15 +2,20 @@
 
 Paragraphs are sketched and banded like whole documents, with bands tuned for
 recall; colliding paragraphs are compared on their full shingle sets, and
-connected components decide which copy stays.
+connected components decide which copy stays.  Passages inside longer lines or
+across line ends are found by their equal words (see :mod:`tillroll.llm.passages`).
 """
 
 from __future__ import annotations
 
+import re
+from itertools import compress
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.near_dedup import near_duplicates
+from tillroll.llm.passages import repeated_passages
 
 MIN_WORDS = 40
 BANDS = 14
@@ -61,10 +66,32 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, percent: in
     )
 
 
+def _without(text: str | None, paragraphs: list[int] | None, passages: list | None) -> str | None:
+    """The text without some lines and runs of words; a line of which nothing is left goes too."""
+    if text is None or not (paragraphs or passages):
+        return text
+    words = [word.span() for word in re.finditer(r"[^\x20\x09-\x0D]+", text)] if passages else []
+    stays = bytearray(b"\1") * len(text)
+    for start_word, stop_word in passages or []:
+        start, stop = words[start_word][0], words[stop_word - 1][1]
+        stays[start:stop] = bytes(stop - start)
+    lines, at, removed = [], 0, set(paragraphs or [])
+    for number, line in enumerate(text.split("\n")):
+        left = "".join(compress(line, stays[at : at + len(line)]))
+        at += len(line) + 1
+        if number not in removed and (left == line or left.strip()):
+            lines.append(left)
+    return "\n".join(lines)
+
+
 def remove_repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents without the paragraphs that :func:`repeated_paragraphs` reports, columns unchanged."""
-    removed = repeated_paragraphs(docs, min_words).groupBy("doc_id").agg(F.collect_set("paragraph").alias("_removed"))
-    lines = _split(F.col("text"))
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("_removed", i))
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    """The documents without their repeated paragraphs and passages, columns unchanged.
+
+    These are what :func:`repeated_paragraphs` and
+    :func:`tillroll.llm.passages.repeated_passages` report.
+    """
+    lines = repeated_paragraphs(docs, min_words).groupBy("doc_id").agg(F.collect_set("paragraph").alias("_paragraphs"))
+    runs = F.collect_list(F.struct("start_word", "stop_word")).alias("_passages")
+    removed = lines.join(repeated_passages(docs).groupBy("doc_id").agg(runs), "doc_id", "full")
+    text = F.udf(_without, "string")("text", "_paragraphs", "_passages")
     return docs.join(removed, "doc_id", "left").withColumn("text", text).select(docs.columns)

@@ -11,6 +11,7 @@ from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.page_text import extract_text
 from tillroll.llm.paragraphs import repeated_paragraphs
+from tillroll.llm.passages import repeated_passages
 from tillroll.llm.personal_data import KINDS, find_personal_data
 from tillroll.llm.quality import held_out, learn_from_labels, quality_scores
 from tillroll.llm.repeats import remove_repeats
@@ -74,8 +75,9 @@ def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs that repeat one of an earlier document, with the one that stays."""
-    return repeated_paragraphs(_table(spark, folder, "documents"))
+    """Paragraphs and passages that repeat earlier ones, with those that stay; whole paragraphs have no word numbers."""
+    docs = _table(spark, folder, "documents")
+    return repeated_paragraphs(docs).unionByName(repeated_passages(docs), allowMissingColumns=True)
 
 
 def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
