@@ -5,7 +5,7 @@ import itertools
 import random
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.decontamination import find_leaks
+from tillroll.llm.decontamination import COMPARED_WORDS, MASKS, find_leaks
 from tillroll.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.paragraphs import remove_repeated_paragraphs, repeated_paragraphs
@@ -74,6 +74,19 @@ def test_leaks_survive_changed_words_and_spare_clean_texts(spark, documents, odd
     assert find_leaks(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def test_masks_find_any_three_changed_words():
+    for changed in itertools.combinations(range(COMPARED_WORDS), 3):
+        reads = ({at + i for i, read in enumerate(mask) if read == "1"} for mask in MASKS for at in range(COMPARED_WORDS - len(mask) + 1))
+        assert any(places.isdisjoint(changed) for places in reads), changed
+
+
+def test_leaks_with_every_fifth_word_changed(spark, documents):
+    item = prose(60, 40)
+    changed = " ".join("changed" if i % 5 == 2 else word for i, word in enumerate(item.split()))
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [r.doc_id for r in find_leaks(documents([(1, changed), (2, prose(61, 40))]), benchmark).collect()] == [1]
+
+
 def _without_repeats(texts, length=100):
     seen, left = set(), {}
     for i, text in sorted(texts.items()):

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 # Each mask covers ten words and reads the six marked 1.  All masks read the
 # first and the last word, which lets one quick test rule a window out for all.
-MASKS = ("1101100101", "1010011011")
+# Whichever three of 15 words are changed, a window of one mask reads none of them.
+MASKS = ("1101100101", "1010011011", "1111100001", "1100010111", "1001110011")
 COMPARED_WORDS = 15
 MATCH_SHARE = 0.75
 FILTER_CELLS = 1 << 18
@@ -74,7 +75,9 @@ def find_leaks(
 
     Items with equal words report their smallest id.  Items with fewer words
     than a seed covers say too little to prove a leak and match nothing, like
-    null and empty texts.  Documents without a leak do not appear; a null
+    null and empty texts.  Passages of 15 words are found wherever their changed
+    words stand.  Of the ways to change a quarter of a whole item of 10, 11, 12,
+    13 or 14 words, 23 of 45, 9 of 55, 48 of 220, 14 of 286 and 3 of 364 are missed.  Documents without a leak do not appear; a null
     doc_id is reported as such.  Other columns are ignored.
     """
     span = len(masks[0])
