@@ -5,9 +5,9 @@ import itertools
 import random
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.decontamination import COMPARED_WORDS, MASKS, find_leaks
+from tillroll.llm.decontamination import COMPARED_WORDS, MASKS, drop_leaks, find_leaks
 from tillroll.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from tillroll.llm.near_dedup import near_duplicates
+from tillroll.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tillroll.llm.paragraphs import remove_repeated_paragraphs, repeated_paragraphs
 from tillroll.llm.passages import repeated_passages
 from tillroll.llm.repeats import maximal_repeats, remove_repeats
@@ -164,3 +164,18 @@ def test_removal_cuts_a_passage_out_of_a_longer_line(documents):
     docs = documents([(1, f"{prose(2, 90)} {shared}"), (2, f"own {shared} {prose(3, 90)}\n{shared}\nend")])
     kept = {r.doc_id: r.text for r in remove_repeated_paragraphs(docs).collect()}
     assert kept == {1: f"{prose(2, 90)} {shared}", 2: f"own  {prose(3, 90)}\nend"}
+
+
+def test_dropping_leaves_one_row_with_repeated_and_missing_ids(spark, documents):
+    text, leaked = prose(1, 200), prose(9, 40)
+    rows = [(1, text), (1, text), (None, text), (2, f"{text} more"), (None, f"{text} end"), (3, None), (3, None)]
+    rows += [(None, "alone"), (None, "alone"), (None, leaked), (4, leaked), (None, f"{leaked} too")]
+    docs = documents(rows)
+    once = drop_exact_duplicates(docs)
+    assert once.columns == docs.columns
+    left = [(1, text), (2, f"{text} more"), (None, f"{text} end"), (3, None), (None, "alone"), (4, leaked), (None, f"{leaked} too")]
+    assert sorted(map(str, left)) == sorted(str((r.doc_id, r.text)) for r in once.collect())
+    left = [(1, text), (3, None), (None, "alone"), (4, leaked)]
+    assert sorted(map(str, left)) == sorted(str((r.doc_id, r.text)) for r in drop_near_duplicates(once).collect())
+    benchmark = spark.createDataFrame([(7, leaked)], "item_id long, text string")
+    assert {r.text for r in drop_leaks(docs, benchmark).collect()} == {t for _, t in rows if leaked not in (t or "")}

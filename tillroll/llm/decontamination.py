@@ -145,5 +145,10 @@ def find_leaks(
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no passage of the benchmark, columns unchanged."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no passage of the benchmark, columns unchanged.
+
+    Rows are judged by their text, with or without an id.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    leaks = find_leaks(keyed.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return keyed.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)

@@ -56,7 +56,23 @@ def exact_duplicates(
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without the copies that :func:`exact_duplicates` marks, columns unchanged."""
-    dropped = exact_duplicates(docs, id_column, text_column).where("NOT kept").select(F.col("doc_id").alias(id_column))
-    return docs.join(dropped.distinct(), id_column, "left_anti").select(docs.columns)
+def drop_exact_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", salts: int = 32
+) -> DataFrame:
+    """Exactly one row for each text, columns unchanged.
+
+    The row with the largest id stays, as in :func:`exact_duplicates`; of rows
+    that repeat this id, or where none has one, any single row.
+    """
+    # Rows are chosen whole, so neither a missing nor a repeated id can keep a copy.
+    others = F.struct(F.col(text_column).isNull().alias("_no_text"), *(c for c in docs.columns if c != text_column))
+    rows = docs.select(
+        F.coalesce(text_column, F.lit("")).alias("text"),
+        (F.spark_partition_id() % salts).alias("salt"),
+        F.struct(F.col(id_column).alias("id")).alias("rank"),
+        others.alias("row"),
+    )
+    best = F.max_by("row", "rank").alias("row"), F.max("rank").alias("rank")
+    winners = rows.groupBy("text", "salt").agg(*best).groupBy("text").agg(*best)
+    text = F.when(~F.col("row._no_text"), F.col("text")).alias(text_column)
+    return winners.select(*(text if c == text_column else F.col("row").getField(c).alias(c) for c in docs.columns))

@@ -275,6 +275,17 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without all but one of each group of near duplicates, columns unchanged."""
-    dropped = near_duplicates(docs, id_column, text_column).where("NOT kept").select(F.col("doc_id").alias(id_column))
-    return docs.join(dropped.distinct(), id_column, "left_anti").select(docs.columns)
+    """The documents without all but one of each group of near duplicates, columns unchanged.
+
+    The smallest id stays, and a row without an id only where none has one.
+    Rows are told apart by id and text together; those that repeat both share
+    their decision, so exact duplicates should be dropped before.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64(id_column, text_column))
+    groups = near_duplicates(keyed, "_row", text_column).select(F.col("doc_id").alias("_row"), "component_id")
+    shared = groups.where("_row <> component_id").select("component_id").distinct()
+    rank = F.struct(F.col(id_column).isNull().alias("nameless"), F.col(id_column).alias("id"), "_row")
+    members = cut_lineage(groups.join(shared, "component_id").join(keyed.select("_row", rank.alias("rank")), "_row"))
+    stays = members.groupBy("component_id").agg(F.min("rank").alias("first"))
+    dropped = members.join(stays, "component_id").where("rank <> first").select("_row").distinct()
+    return keyed.join(dropped, "_row", "left_anti").select(docs.columns)
