@@ -15,6 +15,7 @@ from tillroll.llm.passages import repeated_passages
 from tillroll.llm.personal_data import KINDS, find_personal_data
 from tillroll.llm.quality import held_out, learn_from_labels, quality_scores
 from tillroll.llm.repeats import remove_repeats
+from tillroll.llm.token_alignment import align_tokens, default_tokenizers
 
 GOOD_SCORE = 0.3
 
@@ -104,3 +105,13 @@ def run_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def run_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document; the groups as a digest."""
+    documents, _ = align_tokens(
+        _table(spark, folder, "documents"),
+        *default_tokenizers(),
+        show=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+    )
+    return documents.withColumnRenamed("groups", "groups_sha256")
