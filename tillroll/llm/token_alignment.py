@@ -3,11 +3,11 @@
 Each text is tokenised whole by a byte-level BPE (A) and by a piece model (B).
 Where a token that starts with a space begins at the same byte on both sides,
 the tokens before it end together; such anchors cut a text into short windows
-of token ids.  Windows repeat like words do, so a task aligns each distinct
-pair of id tuples once and remembers the result.
+of token ids.  Windows repeat like words do, so each distinct pair of id tuples
+is aligned once for a block of documents.
 
-Documents are handled in blocks of bounded size.  A block lists its distinct
-token pairs once, and only those are counted and looked up across the corpus.
+A block has a bounded size.  It lists its distinct token pairs once, and only
+those are counted and looked up across the corpus.
 """
 
 from __future__ import annotations
@@ -26,10 +26,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from tillroll.llm.components import cut_lineage
+from tillroll.llm.hashing import mix
 
 BLOCK_BYTES = 4 << 20
-REMEMBERED_WINDOWS = 200_000
-REMEMBERED_IDS = 64
 
 DOCUMENT = "struct<doc_id:bigint,n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups:string>"
 BLOCKS = (
@@ -44,36 +43,8 @@ def default_tokenizers() -> tuple[str, str]:
     return os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model")
 
 
-def align_window(a: list[int], b: list[int], size_a: np.ndarray, size_b: np.ndarray) -> tuple[str, list[tuple[int, int]]]:
-    """Align tokens that cover the same bytes.
-
-    Returns the groups between shared ends as text (``a1,a2|b1;a3|b2,b3``) and
-    every pair of tokens whose bytes overlap.
-    """
-    groups, links = [], []
-    i = j = first_i = first_j = 0
-    end_a, end_b = size_a[a[0]], size_b[b[0]]
-    while True:
-        links.append((a[i], b[j]))
-        together = end_a == end_b
-        if together:
-            groups.append(f"{','.join(map(str, a[first_i : i + 1]))}|{','.join(map(str, b[first_j : j + 1]))}")
-            first_i, first_j = i + 1, j + 1
-            if first_i == len(a):
-                return ";".join(groups), links
-        if together or end_a < end_b:
-            i += 1
-            step_b = together
-            end_a += size_a[a[i]]
-        else:
-            step_b = True
-        if step_b:
-            j += 1
-            end_b += size_b[b[j]]
-
-
 class _Tokenizers:
-    """Both tokenizers with the bytes of their tokens, and the windows aligned so far."""
+    """Both tokenizers, the bytes of their tokens, and their ids as text."""
 
     def __init__(self, ranks: dict[bytes, int], model: bytes):
         self.byte_bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -83,8 +54,8 @@ class _Tokenizers:
         tokens_a = [bytes_a.get(i, b"") for i in range(max(bytes_a) + 1)]
         self.sizes = [np.array([len(t) for t in side]) for side in (tokens_a, self.bytes_b)]
         self.spaced = [np.array([t[:1] == b" " for t in side]) for side in (tokens_a, self.bytes_b)]
-        self.size_lists = [sizes.tolist() for sizes in self.sizes]
-        self.aligned: dict[tuple[bytes, bytes], tuple[str, list[tuple[int, int]]]] = {}
+        # Each id as text before a comma, a bar and a semicolon.
+        self.shown = np.array([f"{i}{end}" for i in range(max(map(len, self.sizes))) for end in ",|;"], object)
 
     def _piece(self, number: int) -> bytes:
         piece = self.pieces.id_to_piece(number)
@@ -103,85 +74,119 @@ class _Tokenizers:
             return nothing, nothing
         return a, np.array(b, np.uint32)
 
-    def align(self, key: tuple[bytes, bytes]) -> tuple[str, list[tuple[int, int]]]:
-        found = self.aligned.get(key)
-        if found is None:
-            a, b = (np.frombuffer(ids, np.uint32).tolist() for ids in key)
-            found = align_window(a, b, *self.size_lists)
-            if len(a) + len(b) <= REMEMBERED_IDS:
-                if len(self.aligned) >= REMEMBERED_WINDOWS:
-                    self.aligned.clear()
-                self.aligned[key] = found
-        return found
-
 
 @lru_cache(maxsize=1)
 def _tokenizers(files: Broadcast) -> _Tokenizers:
-    """Lives as long as the Python worker, with the windows it has aligned."""
+    """Loaded once for each Python worker."""
     return _Tokenizers(*files.value)
 
 
-def _window_keys(ids: list[np.ndarray], tokenizers: _Tokenizers, texts: np.ndarray) -> tuple[Iterator[tuple[bytes, bytes]], np.ndarray]:
-    """The id tuples between anchors, and the first window of each text.
+def _starts(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The byte at which each token starts, for tokens end to end."""
+    return np.cumsum(sizes[ids]) - sizes[ids]
+
+
+def _spans(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers first, first + 1, ... of each span, end to end."""
+    return np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(int(counts.sum()))
+
 
-    ``ids`` holds both sides of all texts end to end, ``texts`` the first byte
-    of each text.  Texts start at an anchor, as both sides start with a space.
+def _windows(ids: list[np.ndarray], tokenizers: _Tokenizers) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Cut texts that lie end to end at their anchors.
+
+    Returns the byte at which each window starts, the ids of the distinct
+    windows end to end (both sides), and the number of the distinct window that
+    stands at each place.  Windows are told apart by a 64-bit digest of their ids.
     """
-    starts = [np.cumsum(sizes[side]) - sizes[side] for sizes, side in zip(tokenizers.sizes, ids)]
+    starts = [_starts(side, sizes) for side, sizes in zip(ids, tokenizers.sizes)]
     marked = [start[spaced[side]] for start, spaced, side in zip(starts, tokenizers.spaced, ids)]
     anchors = np.intersect1d(*marked, assume_unique=True)
-    cuts = [np.append(np.searchsorted(start, anchors), len(start)) * 4 for start in starts]
-    bounds = (cut.tolist() for cut in cuts)
-    slices = ([data[i:j] for i, j in zip(cut, cut[1:])] for data, cut in zip((side.tobytes() for side in ids), bounds))
-    return zip(*slices), np.searchsorted(anchors, texts)
+    firsts = [np.searchsorted(start, anchors) for start in starts]
+    counts = [np.diff(first, append=len(start)) for first, start in zip(firsts, starts)]
+    digests = np.zeros(len(anchors), np.uint64)
+    for side, first, count in zip(ids, firsts, counts):
+        place = np.arange(len(side)) - np.repeat(first, count)
+        if len(side):
+            digests = mix(digests + np.add.reduceat(mix(side.astype(np.uint64) << np.uint64(32) | place.astype(np.uint64)), first))
+    _, chosen, number = np.unique(digests, return_index=True, return_inverse=True)
+    return anchors, [side[_spans(first[chosen], count[chosen])] for side, first, count in zip(ids, firsts, counts)], number
+
+
+def align_ids(ids: list[np.ndarray], tokenizers: _Tokenizers) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
+    """Align tokens of both sides that cover the same bytes.
+
+    Returns the byte at which each group between shared token ends starts, the
+    groups as text (``a1,a2|b1;``), the byte at which each overlap of two tokens
+    starts, and the overlapping tokens as a x 2^32 + b.
+    """
+    starts = [_starts(side, sizes) for side, sizes in zip(ids, tokenizers.sizes)]
+    # Between two neighbouring token starts, of either side, exactly one token of each side overlap.
+    overlaps = np.union1d(*starts)
+    a, b = (side[np.searchsorted(start, overlaps, "right") - 1].astype(np.int64) for side, start in zip(ids, starts))
+    groups = np.intersect1d(*starts, assume_unique=True)
+    group = [np.searchsorted(groups, start, "right") for start in starts]
+    ends = [np.where(np.diff(g, append=len(groups) + 1) > 0, side + 1, 0) for side, g in enumerate(group)]
+    order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+    texts = tokenizers.shown[(np.concatenate(ids).astype(np.int64) * 3 + np.concatenate(ends))[order]].tolist()
+    bounds = np.searchsorted(np.concatenate(group)[order], np.arange(1, len(groups) + 2)).tolist()
+    return groups, overlaps, ["".join(texts[i:j]) for i, j in zip(bounds, bounds[1:])], a << 32 | b
 
 
 def _align_block(number: int, doc_ids: list, texts: list[str | None], tokenizers: _Tokenizers) -> dict:
     encoded = [tokenizers.encode(text) for text in texts]
-    counts = np.array([[len(a), len(b)] for a, b in encoded])
-    ids = [np.concatenate(side) for side in zip(*encoded)]
+    counts = [[len(side) for side in pair] for pair in encoded]
     text_bytes = [int(tokenizers.sizes[0][a].sum()) for a, _ in encoded]
-    text_starts = np.cumsum([0, *text_bytes])
+    ids = [np.concatenate(side) for side in zip(*encoded)]
     del encoded
-    keys, first = _window_keys(ids, tokenizers, text_starts)
-
-    numbers: dict[tuple[bytes, bytes], int] = {}
-    windows = np.fromiter((numbers.setdefault(key, len(numbers)) for key in keys), np.uint32)
-    aligned = [tokenizers.align(key) for key in numbers]
-    shown = [groups for groups, _ in aligned]
-    n_groups = np.array([groups.count(";") + 1 for groups in shown], np.int64)
-    n_links = np.array([len(links) for _, links in aligned], np.int64)
-    link_numbers: dict[tuple[int, int], int] = {}
-    window_links = np.fromiter(
-        (link_numbers.setdefault(link, len(link_numbers)) for _, links in aligned for link in links), np.uint32
-    )
-    times = np.repeat(np.bincount(windows, minlength=len(numbers)), n_links)
-    link_counts = np.bincount(window_links, times, len(link_numbers)).astype(np.int64).tolist()
+    anchors, distinct, windows = _windows(ids, tokenizers)
+    first = np.searchsorted(anchors, np.cumsum([0, *text_bytes])).tolist()
+
+    window_bytes = np.diff(anchors, append=sum(text_bytes))
+    sizes = np.zeros(int(windows.max()) + 1 if len(windows) else 0, np.int64)
+    sizes[windows] = window_bytes
+    window_starts = np.cumsum(sizes) - sizes
+    groups, overlaps, group_texts, pairs = align_ids(distinct, tokenizers)
+    group_bounds = np.searchsorted(groups, np.append(window_starts, sizes.sum()))
+    link_bounds = np.searchsorted(overlaps, np.append(window_starts, sizes.sum()))
+    bounds = group_bounds.tolist()
+    shown = ["".join(group_texts[i:j]) for i, j in zip(bounds, bounds[1:])]
+    n_groups, n_links = np.diff(group_bounds), np.diff(link_bounds)
+    links, window_links = np.unique(pairs, return_inverse=True)
+    times = np.repeat(np.bincount(windows, minlength=len(sizes)), n_links)
+    link_counts = np.bincount(window_links, times, len(links)).astype(np.int64)
 
     docs, doc_windows = [], []
     for row, doc_id in enumerate(doc_ids):
         own = windows[first[row] : first[row + 1]]
-        doc_windows.append(own.tobytes())
+        doc_windows.append(own.astype(np.uint32).tobytes())
         docs.append(
             {
                 "doc_id": doc_id,
-                "n_a": int(counts[row, 0]),
-                "n_b": int(counts[row, 1]),
+                "n_a": counts[row][0],
+                "n_b": counts[row][1],
                 "n_groups": int(n_groups[own].sum()),
                 "n_links": int(n_links[own].sum()),
-                "groups": ";".join(map(shown.__getitem__, own.tolist())),
+                "groups": "".join(map(shown.__getitem__, own.tolist()))[:-1],
             }
         )
     return {
         "block": number,
         "docs": docs,
         "doc_windows": doc_windows,
-        "window_starts": (np.cumsum(n_links) - n_links).astype(np.int64).tobytes(),
-        "window_links": window_links.tobytes(),
-        "links": [{"a": a, "b": b, "n": n} for (a, b), n in zip(link_numbers, link_counts)],
+        "window_starts": link_bounds[:-1].astype(np.int64).tobytes(),
+        "window_links": window_links.astype(np.uint32).tobytes(),
+        "links": (links >> 32, links & 0xFFFFFFFF, link_counts),
     }
 
 
+def _one_row(block: dict, schema: pa.Schema) -> pa.RecordBatch:
+    """A block as a batch of one row; its links go from arrays to arrays."""
+    a, b, n = block["links"]
+    links = pa.StructArray.from_arrays([pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(n)], ["a", "b", "n"])
+    columns = [pa.array([block[field.name]], field.type) for field in schema if field.name != "links"]
+    return pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), links)], schema.names)
+
+
 def _aligned_blocks(docs: DataFrame, files: Broadcast) -> DataFrame:
     """One row per block of documents with its windows and distinct links (columns ``BLOCKS``)."""
     schema = pa.schema(
@@ -205,7 +210,7 @@ def _aligned_blocks(docs: DataFrame, files: Broadcast) -> DataFrame:
                 texts.append(batch.column("text")[row].as_py())
                 size += len(texts[-1] or "")
                 if size >= BLOCK_BYTES or row + 1 == batch.num_rows:
-                    yield pa.RecordBatch.from_pylist([_align_block(number, ids, texts, tokenizers)], schema)
+                    yield _one_row(_align_block(number, ids, texts, tokenizers), schema)
                     number += 1
                     ids, texts, size = [], [], 0
 
