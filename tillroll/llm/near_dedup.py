@@ -17,15 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import connected_components, cut_lineage
+from tillroll.llm.candidates import linked_groups, spanning_links
+from tillroll.llm.components import cut_lineage
 from tillroll.llm.hashing import mix, shingle_hashes, text_chunks, token_hashes
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS = 32
 BAND_BINS = 4
-SMALL_BAND = 16
-FAMILY_BLOCK = 1000
 
 _ROUND = np.uint64(0xA0761D6478BD642F)
 _PLACE = np.uint64(0xE7037ED1A0B428DB)
@@ -123,74 +122,33 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _tree_of_links(sets: list[np.ndarray], major: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Similar pairs among the sets, as few as join all that are linked.
-
-    Skips pairs of one side (unless there is only one) and pairs whose two sets
-    are known to be linked already (``major``).
-    """
-    sizes = np.array([len(s) for s in sets])
-    starts = np.append(0, np.cumsum(sizes))[:-1]
-    names, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    marked = np.zeros(len(names), np.int32)
-    tree = np.where(major, -1, np.arange(len(sets)))
-    two_sides = len(np.unique(side)) > 1
-    links = []
-    for i in np.flatnonzero(~major):
-        own = flat[starts[i] : starts[i] + sizes[i]]
-        marked[own] = 1
-        shared = np.add.reduceat(marked[flat], starts)
-        marked[own] = 0
-        linked = shared * 100 >= (sizes + sizes[i] - shared) * percent
-        if two_sides:
-            linked &= side != side[i]
-        for j in np.flatnonzero(linked):
-            if tree[i] != tree[j]:
-                tree[tree == tree[i]] = tree[j]
-                links.append((i, j))
-    return links
-
-
-def _links_in_families(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the members of large bands that are still in different components.
-
-    Members of such bands form families.  A family is dealt out in blocks of
-    about FAMILY_BLOCK documents, each pair of blocks is compared in one task,
-    and a task returns a tree of links, never all pairs.
-    """
-    families = connected_components(placed.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
-    family_of = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    members = placed.select("doc_id", "component", "n_shingles").distinct().join(family_of, "doc_id")
-    parts = members.groupBy("family", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("hashes"))
-    plan = parts.groupBy("family").agg(
-        F.max_by("component", "n").alias("major"),
-        F.ceil(F.greatest(F.sum("n") / FAMILY_BLOCK, F.sum("hashes") / (FAMILY_BLOCK * 1000))).cast("int").alias("blocks"),
-    )
-    block, other = F.col("block"), F.col("other")
-    dealt = (
-        members.join(plan, "family")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "family",
-            F.least(block, other).alias("low"),
-            F.greatest(block, other).alias("high"),
-            (block <= other).alias("side"),
-            (F.col("component") == F.col("major")).alias("major"),
-            "doc_id",
-        )
-        .join(sets, "doc_id")
-    )
+def _compare_sets(percent: int):
+    """Links within one block: tells them by whole sets."""
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         ids = group.column("doc_id").to_numpy()
-        shingles = [s.values.to_numpy() for s in group.column("shingles")]
-        flags = [group.column(name).to_numpy() for name in ("major", "side")]
-        links = np.array(_tree_of_links(shingles, *flags, percent), np.int64).reshape(-1, 2)
+        sets = [s.values.to_numpy() for s in group.column("shingles")]
+        major, side = (group.column(name).to_numpy() for name in ("major", "side"))
+        sizes = np.array([len(s) for s in sets])
+        starts = np.append(0, np.cumsum(sizes))[:-1]
+        names, flat = np.unique(np.concatenate(sets), return_inverse=True)
+        marked = np.zeros(len(names), np.int32)
+        two_sides = len(np.unique(side)) > 1
+
+        def linked(i: int) -> np.ndarray:
+            own = flat[starts[i] : starts[i] + sizes[i]]
+            marked[own] = 1
+            shared = np.add.reduceat(marked[flat], starts)
+            marked[own] = 0
+            alike = shared * 100 >= (sizes + sizes[i] - shared) * percent
+            return alike & (side != side[i]) if two_sides else alike
+
+        tree = np.where(major, -1, np.arange(len(sets)))
+        links = np.array(spanning_links(linked, np.flatnonzero(~major), tree), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
-    return dealt.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
+    return compare
 
 
 def near_duplicates(
@@ -232,38 +190,13 @@ def near_duplicates(
     members = sketches.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id").select(
         "doc_id", "n_shingles", F.explode("bands").alias("bucket")
     )
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("members")).where("members > 1")
-    shared = cut_lineage(members.join(buckets, "bucket"))
-    sets = cut_lineage(
-        texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-            _set_batches, "doc_id long, shingles array<long>"
-        )
-    )
-
-    with_hub = shared.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    groups = connected_components(_confirmed(with_hub, sets, percent))
-
-    placed = shared.where("members > 2").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    undecided = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = cut_lineage(placed.join(undecided.where("low < high").select("bucket"), "bucket"))
-    small = placed.where(F.col("members") <= SMALL_BAND)
-    one, two = small.alias("one"), small.alias("two")
-    across = (
-        one.join(two, "bucket")
-        .where("one.component < two.component")
-        .where(f"least(one.n_shingles, two.n_shingles) * 100 >= greatest(one.n_shingles, two.n_shingles) * {percent}")
-        .select(
-            F.least("one.doc_id", "two.doc_id").alias("a"),
-            F.greatest("one.doc_id", "two.doc_id").alias("b"),
-        )
-        .distinct()
-        .join(with_hub, ["a", "b"], "left_anti")
+    groups = linked_groups(
+        members,
+        lambda chosen: texts.join(chosen, "doc_id", "left_semi").mapInArrow(_set_batches, "doc_id long, shingles array<long>"),
+        lambda pairs, sets: _confirmed(pairs, sets, percent),
+        _compare_sets(percent),
+        percent,
     )
-    in_families = _links_in_families(placed.where(F.col("members") > SMALL_BAND), sets, percent)
-    more = cut_lineage(_confirmed(across, sets, percent).union(in_families))
-    if not more.isEmpty():
-        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     return (
         sketches.drop("bands")

@@ -9,6 +9,7 @@ from tillroll.llm.byte_bpe import decode, default_ranks, encode, read_ranks
 from tillroll.llm.decontamination import find_leaks
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.near_dedup import near_duplicates
+from tillroll.llm.ngram_join import ngram_groups
 from tillroll.llm.page_text import extract_text
 from tillroll.llm.paragraphs import repeated_paragraphs
 from tillroll.llm.passages import repeated_passages
@@ -115,3 +116,8 @@ def run_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
         show=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
     )
     return documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def run_ngram_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with nearly the same three-word runs of every document."""
+    return ngram_groups(_table(spark, folder, "documents"))
