@@ -11,11 +11,12 @@ pass ``load_ts`` to stamp a real load.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.plans import analytics, audits, publishing, reports, warehouse
+from tillroll.plans import analytics, audits, file_loads, mart_days, publishing, reports, warehouse
 from tillroll.plans.layer import ENTITIES, CleanLayer
 from tillroll.plans.mart import REPORT_LOAD_TS
-from tillroll.session import run_folder
+from tillroll.session import run_folder, written
 from tillroll.sources.layers import Warehouse
 from tillroll.sources.raw import RawTables
 from tillroll.streaming import stock as stock_stream
@@ -367,3 +368,39 @@ def run_load_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audits.load_reconciliation(
         _raw(spark, raw_dir), {k: v.clean for k, v in parts.items()}, {k: v.errors for k, v in parts.items()}
     )
+
+
+# Loads of delivered CSV files into a new warehouse.
+def run_receipt_file_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clean receipt lines of the daily CSV files, with the file that first brought each."""
+    lay = layer(spark, raw_dir)
+    target = Warehouse(spark, run_folder(spark, "receipts"))
+    return file_loads.load_receipt_files(lay.raw.files("receipt"), target, lay.product_table, lay.store_table)
+
+
+def run_store_file_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores of the CSV store file, compared with those of the Parquet copy."""
+    lay = layer(spark, raw_dir)
+    return file_loads.load_store_files(lay.raw.files("store"), Warehouse(spark, run_folder(spark, "stores")), lay.store_table)
+
+
+def run_refresh_changed_mart_days(
+    spark: SparkSession,
+    raw_dir: str,
+    cutoff: str = "2023-07-01",
+    first_load_ts: str = "2023-07-01 00:00:00",
+    second_load_ts: str = "2024-02-01 00:00:00",
+) -> DataFrame:
+    """Load the mart from the receipt files delivered before ``cutoff``, then
+    bring it up to date with all files; returns the mart table."""
+    lay = layer(spark, raw_dir)
+    files = lay.raw.files("receipt")
+    target = Warehouse(spark, run_folder(spark, "mart-days"))
+
+    def mart_of(arrived: DataFrame, load_ts: str) -> DataFrame:
+        lines, _ = file_loads.receipt_file_lines(arrived, lay.product_table, lay.store_table)
+        return written(lay.mart_of(lines.clean, load_ts), "mart")
+
+    mart_days.load_mart_days(mart_of(files.where(F.col("delivered_on") < F.lit(cutoff).cast("date")), first_load_ts), target)
+    mart_days.refresh_changed_days(mart_of(files, second_load_ts), target, second_load_ts)
+    return mart_days.read_mart_days(target)

@@ -172,8 +172,12 @@ class CleanLayer:
         return self._mart[1]
 
     def mart(self, load_ts: dt.datetime | str | None = None) -> DataFrame:
+        return self.mart_of(self.transaction_table, load_ts)
+
+    def mart_of(self, lines: DataFrame, load_ts: dt.datetime | str | None = None) -> DataFrame:
+        """The mart of the given clean receipt lines."""
         return build_mart(
-            self.transaction_table,
+            lines,
             self.product_table,
             self.category_table,
             self.brand_table,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,14 +54,19 @@ PARSED_IDENTITY = [
 ]
 
 
-def drop_parsed_copies(parsed: DataFrame) -> DataFrame:
+def drop_parsed_copies(parsed: DataFrame, arrival: Sequence[str] = ()) -> DataFrame:
     """One line per set of lines equal on all eight parsed values.
 
     Where the copies spell a number differently ('171.0', '171.00'), the
-    lowest spelling in text order is kept, so reruns show the same text.
+    lowest spelling in text order is kept, so reruns show the same text.  The
+    ``arrival`` columns are those of the copy that is lowest in them.
     """
     spelled = ["quantity", "price", "price_full", "recorded_on"]
-    return parsed.groupBy(*PARSED_IDENTITY).agg(*[F.min(c).alias(c) for c in spelled])
+    lowest = [F.min(c).alias(c) for c in spelled]
+    if not arrival:
+        return parsed.groupBy(*PARSED_IDENTITY).agg(*lowest)
+    kept = parsed.groupBy(*PARSED_IDENTITY).agg(*lowest, F.min(F.struct(*arrival)).alias("_first"))
+    return kept.select("*", "_first.*").drop("_first")
 
 
 def code_lines(parsed: DataFrame, clean_products: DataFrame, clean_stores: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def flag_lines(parsed: DataFrame, clean_products: DataFrame, clean_stores: DataF
     return code_repeated_keys(code_lines(parsed, clean_products, clean_stores), "_code", LINE_KEY)
 
 
-def typed_lines(flagged: DataFrame) -> DataFrame:
+def typed_lines(flagged: DataFrame, arrival: Sequence[str] = ()) -> DataFrame:
     """Clean lines in the clean table's types: quantity rounded to an integer and
     prices to two places, halves away from zero."""
     return flagged.where(F.col("_code").isNull()).select(
@@ -120,6 +125,7 @@ def typed_lines(flagged: DataFrame) -> DataFrame:
         F.round("_p", 2).cast("decimal(10,2)").alias("price"),
         F.round("_pf", 2).cast("decimal(10,2)").alias("price_full"),
         "order_type_id",
+        *arrival,
     )
 
 
@@ -128,6 +134,7 @@ def clean_transactions(
     clean_products: DataFrame,
     clean_stores: DataFrame,
     stage: Callable[[DataFrame], DataFrame] | None = None,
+    arrival: Sequence[str] = (),
 ) -> Cleansed:
     """Cleanse raw receipt lines against the clean product and store tables.
 
@@ -141,16 +148,17 @@ def clean_transactions(
 
     ``stage`` (a persist, or a write and read-back) is applied to the coded,
     copy-free lines, which feed the key count and both outputs; without it
-    Spark computes them once per use.
+    Spark computes them once per use.  ``arrival`` names further columns of
+    ``raw`` that order its rows; clean lines keep those of their first copy.
     """
-    coded = code_lines(drop_parsed_copies(parse_lines(raw)), clean_products, clean_stores)
+    coded = code_lines(drop_parsed_copies(parse_lines(raw), arrival), clean_products, clean_stores)
     if stage is not None:
         coded = stage(coded)
     flagged = code_repeated_keys(coded, "_code", LINE_KEY)
     errors = flagged.where(F.col("_code").isNotNull()).select(
         *RAW_COLUMNS, F.col("_code").alias("transaction_error_type")
     )
-    return Cleansed(typed_lines(flagged), errors)
+    return Cleansed(typed_lines(flagged, arrival), errors)
 
 
 # The same result as plain SQL (DuckDB, over src_transaction, src_stores and the product

@@ -53,6 +53,13 @@ MART = (
 
 ERROR_TYPES = "error_id string, error_type string"
 
+# Delivered files: one row per file, and the records that could not be read.
+FILES = "file_id bigint, delivered_on date, file_name string, content binary"
+MALFORMED = "file_id bigint, file_name string, delivered_on date, record string"
+
+# Clean receipt lines loaded from files, with the file that first brought them.
+LINE_ARRIVAL = "delivered_on date, file_id bigint"
+
 # The seven reason codes and their descriptions as shown on the quality dashboard.
 ERROR_TYPE_ROWS = [
     ("misc", "Прочие"),
@@ -74,4 +81,4 @@ def struct(ddl: str) -> StructType:
 
 
 def columns(ddl: str) -> list[str]:
-    return [part.strip().split()[0] for part in ddl.split(",")]
+    return [part.split()[0] for part in ddl.split(", ")]

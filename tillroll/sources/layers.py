@@ -10,9 +10,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.schemas import CLEAN, ERROR, ERROR_TYPE_ROWS, ERROR_TYPES, MART, struct
+from tillroll.schemas import CLEAN, ERROR, ERROR_TYPE_ROWS, ERROR_TYPES, MALFORMED, MART, struct
 
 LAYERS = ("dds", "error", "ref_info", "dm")
+# Entities that also arrive as files; their unreadable records have a table each.
+FILE_SOURCES = ("stores", "transaction")
 
 
 def error_types(spark: SparkSession) -> DataFrame:
@@ -38,6 +40,8 @@ class Warehouse:
         for name, ddl in CLEAN.items():
             out[("dds", name)] = ddl
             out[("error", name)] = ERROR[name]
+        for name in FILE_SOURCES:
+            out[("error", f"{name}_record")] = MALFORMED
         out[("ref_info", "error_types")] = ERROR_TYPES
         out[("dm", "finalmart")] = MART
         return out

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schemas import RAW, columns
+from tillroll.schemas import FILES, RAW, columns
 
 
 def _conform(df: DataFrame, name: str) -> DataFrame:
@@ -78,6 +78,11 @@ class RawTables:
                 out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
         return tuple(sorted(out, key=str))
 
+    def files(self, name: str) -> DataFrame:
+        """Delivered files (``receipt`` or ``store``), one row each with the whole content."""
+        df = self.spark.read.format(self.file_format).load(self.path(f"{name}_files")).select(*columns(FILES))
+        return spread(df) if self.spread_small else df
+
     def brand(self) -> DataFrame:
         return self.read("brand")
 
