@@ -13,7 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import analytics, audits, file_loads, mart_days, publishing, reports, warehouse
+from tillroll.plans import (
+    analytics,
+    audits,
+    baskets,
+    constraint_audit,
+    file_loads,
+    forecast,
+    mart_days,
+    publishing,
+    replay,
+    reports,
+    warehouse,
+)
 from tillroll.plans.layer import ENTITIES, CleanLayer
 from tillroll.plans.mart import REPORT_LOAD_TS
 from tillroll.session import run_folder, written
@@ -21,6 +33,7 @@ from tillroll.sources.layers import Warehouse
 from tillroll.sources.raw import RawTables
 from tillroll.streaming import stock as stock_stream
 from tillroll.streaming import transactions as line_stream
+from tillroll.streaming.revisions import finished_events
 from tillroll.streaming.runner import read_raw_stream, start_line_stream, start_snapshot_stream
 
 
@@ -315,12 +328,15 @@ def run_stream_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
     return line_stream.current_mart(line_stream.read_mart_events(spark, root), events)
 
 
-def run_stream_clean_stock(spark: SparkSession, raw_dir: str) -> DataFrame:
-    lay = layer(spark, raw_dir)
+def _stock_stream(spark: SparkSession, raw_dir: str) -> str:
     root = run_folder(spark, "stock-stream")
     source = _arriving(spark, raw_dir, "stock")
-    start_snapshot_stream(source, lay.product_table, root).awaitTermination()
-    return stock_stream.clean_sink(stock_stream.read_snapshot_events(spark, root))
+    start_snapshot_stream(source, layer(spark, raw_dir).product_table, root).awaitTermination()
+    return root
+
+
+def run_stream_clean_stock(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stock_stream.clean_sink(stock_stream.read_snapshot_events(spark, _stock_stream(spark, raw_dir)))
 
 
 # Audits of the raw inputs and of the cleansing outcome.
@@ -404,3 +420,56 @@ def run_refresh_changed_mart_days(
     mart_days.load_mart_days(mart_of(files.where(F.col("delivered_on") < F.lit(cutoff).cast("date")), first_load_ts), target)
     mart_days.refresh_changed_days(mart_of(files, second_load_ts), target, second_load_ts)
     return mart_days.read_mart_days(target)
+
+
+def run_replay_quarantined_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Receipt lines that become valid with the new stores of the store file."""
+    lay = layer(spark, raw_dir)
+    target = Warehouse(spark, run_folder(spark, "replay"))
+    for entity in ("stores", "product", "transaction"):
+        loaded = lay.load(entity)
+        target.write(loaded.clean, "dds", entity)
+        target.write(loaded.errors, "error", entity)
+    listed, _ = file_loads.store_file_rows(lay.raw.files("store"))
+    new = file_loads.compare_stores(listed.clean, lay.store_table).where("status = 'new'").select("pos", "pos_name")
+    return replay.replay_quarantined_lines(target, new)
+
+
+def run_warehouse_constraint_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Violations of every constraint in the loaded warehouse."""
+    return constraint_audit.warehouse_constraint_audit(layer(spark, raw_dir).loaded_warehouse())
+
+
+# Planning of sales and purchases.
+def run_products_bought_together(spark: SparkSession, raw_dir: str, min_receipts: int = 2) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return baskets.products_bought_together(lay.transaction_table, lay.product_table, min_receipts)
+
+
+def run_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Back-test of the forecast; the forecast of the coming weeks is written as a table."""
+    lay = layer(spark, raw_dir)
+    target = Warehouse(spark, run_folder(spark, "forecast"))
+    return forecast.demand_forecast(lay.transaction_table, target.path("dm", "demand_forecast"))
+
+
+def stream_quarantine(spark: SparkSession, stock_root: str, line_root: str) -> DataFrame:
+    """Quarantined rows per entity and code in the sinks of both streams, finished batches only.
+
+    Can be called at any time while the streams run.
+    """
+    snapshots = stock_stream.read_snapshot_events(spark, stock_root)
+    lines = line_stream.read_line_events(spark, line_root)
+    return audits.quarantine_summary(
+        spark,
+        {
+            "stock": stock_stream.quarantine_sink(finished_events(spark, stock_stream.events_folder(stock_root), snapshots)),
+            "transaction": line_stream.quarantine_sink(finished_events(spark, line_stream.events_folder(line_root), lines)),
+        },
+    )
+
+
+def run_stream_quarantine_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Quarantine counts from the sinks after both streams have read what is there."""
+    _, line_root = _line_stream(spark, raw_dir, with_mart=False)
+    return stream_quarantine(spark, _stock_stream(spark, raw_dir), line_root)

@@ -19,7 +19,7 @@ from tillroll.plans.stores import load_stores
 from tillroll.plans.transactions import clean_transactions
 from tillroll.schemas import CLEAN, struct
 from tillroll.session import run_folder, written
-from tillroll.sources.layers import Warehouse
+from tillroll.sources.layers import Warehouse, error_types
 from tillroll.sources.raw import RawTables
 
 # Entity: (its cleansing job, its stored clean table), as attributes of CleanLayer.
@@ -154,6 +154,12 @@ class CleanLayer:
     def transactions(self) -> Cleansed:
         return clean_transactions(self.raw.transaction(), self.product_table, self.store_table, stage=self._stage)
 
+    def loaded_warehouse(self) -> Warehouse:
+        """The warehouse with all clean, quarantine and code tables written."""
+        self.load_all()
+        self.warehouse.write(error_types(self.raw.spark), "ref_info", "error_types")
+        return self.warehouse
+
     def load_all(self) -> dict[str, Cleansed]:
         return {entity: self.load(entity) for entity in ENTITIES}
 
