@@ -9,6 +9,7 @@ tasks at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import decode, default_ranks, encode, read_ranks
 from tillroll.llm.decontamination import drop_leaks
@@ -22,8 +23,11 @@ from tillroll.session import run_folder
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     weights = learn_from_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = quality_scores(docs, weights, keep_text=True)
-    return scored.where(scored["score"] >= GOOD_SCORE).select(docs.columns)
+    # Packed away, the other columns may have any names.
+    others = F.struct(*(name for name in docs.columns if name != "text")).alias("others")
+    scored = quality_scores(docs.select("text", others), weights, keep_text=True)
+    columns = (F.col("text") if name == "text" else F.col("others").getField(name).alias(name) for name in docs.columns)
+    return scored.where(scored["score"] >= GOOD_SCORE).select(*columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document; a text that they do not decode to stops the job."""
+    """Token ids of each document with its doc_id, lang and source; a text that they do not decode to stops the job."""
     ranks = read_ranks(default_ranks())
     tokens = decode(encode(docs.withColumn("_text", docs["text"]), ranks), ranks)
     return tokens.selectExpr(

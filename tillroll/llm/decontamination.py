@@ -47,11 +47,14 @@ def _around(words: Column, at: Column, span: int, compared: int) -> Column:
 
 
 def _marked_cells(hashes: DataFrame) -> Column:
-    """A byte map, as a literal, with a 1 wherever one of the hashes falls."""
+    """A byte map with a 1 wherever one of the hashes falls.
+
+    As a scalar subquery it is not part of the plan's text, which Spark keeps for every run.
+    """
     cells = bytearray(FILTER_CELLS)
     for (cell,) in hashes.toDF("hash").select(F.col("hash").bitwiseAND(FILTER_CELLS - 1)).distinct().toLocalIterator():
         cells[cell] = 1
-    return F.lit(bytes(cells))
+    return hashes.sparkSession.createDataFrame([(cells,)], "cells binary").scalar()
 
 
 def _marked(cells: Column, value: Column) -> Column:
@@ -97,17 +100,22 @@ def find_leaks(
     )
 
     at = _windows(words, span)
+    texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
     if seeds.count() <= MAX_FILTERED_SEEDS:
         # The byte maps only spare work: what passes them still has to join.
-        end_cells = _marked_cells(windows.select(seed_hash(words, F.col("at"), ends)))
-        seed_cells = _marked_cells(seeds.select("seed"))
+        texts = texts.select(
+            "*",
+            _marked_cells(windows.select(seed_hash(words, F.col("at"), ends))).alias("end_cells"),
+            _marked_cells(seeds.select("seed")).alias("seed_cells"),
+        )
 
         def possible(i: Column) -> Column:
-            seeded = [_marked(seed_cells, seed_hash(words, i, mask)) for mask in masks]
-            return _marked(end_cells, seed_hash(words, i, ends)) & reduce(or_, seeded)
+            seeded = [_marked(F.col("seed_cells"), seed_hash(words, i, mask)) for mask in masks]
+            return _marked(F.col("end_cells"), seed_hash(words, i, ends)) & reduce(or_, seeded)
 
         at = F.filter(at, possible)
         seeds = F.broadcast(seeds)
+
     def window(i: Column) -> Column:
         return F.struct(
             i.alias("word_position"),
@@ -117,8 +125,7 @@ def find_leaks(
 
     # With a plain explode, Spark would work out the windows again in a filter below it.
     hits = (
-        docs.select("doc_id", words_of(F.col("text")).alias("words"))
-        .select("doc_id", F.explode_outer(F.transform(at, window)).alias("hit"))
+        texts.select("doc_id", F.explode_outer(F.transform(at, window)).alias("hit"))
         .where("hit IS NOT NULL")
         .select("doc_id", "hit.word_position", "hit.doc_words", F.explode("hit.seeds").alias("seed"))
     )
@@ -149,6 +156,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Rows are judged by their text, with or without an id.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    leaks = find_leaks(keyed.select(F.col("_row").alias("doc_id"), "text"), benchmark)
-    return keyed.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark)
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")

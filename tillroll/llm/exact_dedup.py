@@ -65,7 +65,8 @@ def drop_exact_duplicates(
     that repeat this id, or where none has one, any single row.
     """
     # Rows are chosen whole, so neither a missing nor a repeated id can keep a copy.
-    others = F.struct(F.col(text_column).isNull().alias("_no_text"), *(c for c in docs.columns if c != text_column))
+    columns = F.struct(*(c for c in docs.columns if c != text_column)).alias("others")
+    others = F.struct(F.col(text_column).isNull().alias("no_text"), columns)
     rows = docs.select(
         F.coalesce(text_column, F.lit("")).alias("text"),
         (F.spark_partition_id() % salts).alias("salt"),
@@ -74,5 +75,5 @@ def drop_exact_duplicates(
     )
     best = F.max_by("row", "rank").alias("row"), F.max("rank").alias("rank")
     winners = rows.groupBy("text", "salt").agg(*best).groupBy("text").agg(*best)
-    text = F.when(~F.col("row._no_text"), F.col("text")).alias(text_column)
-    return winners.select(*(text if c == text_column else F.col("row").getField(c).alias(c) for c in docs.columns))
+    text = F.when(~F.col("row.no_text"), F.col("text")).alias(text_column)
+    return winners.select(*(text if c == text_column else F.col("row.others").getField(c).alias(c) for c in docs.columns))

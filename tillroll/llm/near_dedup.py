@@ -214,11 +214,12 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     Rows are told apart by id and text together; those that repeat both share
     their decision, so exact duplicates should be dropped before.
     """
-    keyed = docs.withColumn("_row", F.xxhash64(id_column, text_column))
-    groups = near_duplicates(keyed, "_row", text_column).select(F.col("doc_id").alias("_row"), "component_id")
-    shared = groups.where("_row <> component_id").select("component_id").distinct()
-    rank = F.struct(F.col(id_column).isNull().alias("nameless"), F.col(id_column).alias("id"), "_row")
-    members = cut_lineage(groups.join(shared, "component_id").join(keyed.select("_row", rank.alias("rank")), "_row"))
+    key = F.xxhash64(id_column, text_column).alias("key")
+    groups = near_duplicates(docs.select(key, F.col(text_column).alias("text")), "key").withColumnRenamed("doc_id", "key")
+    shared = groups.where("key <> component_id").select("component_id").distinct()
+    rank = F.struct(F.col(id_column).isNull().alias("nameless"), F.col(id_column).alias("id"), key).alias("rank")
+    members = groups.select("key", "component_id").join(shared, "component_id").join(docs.select(key, rank), "key")
+    members = cut_lineage(members)
     stays = members.groupBy("component_id").agg(F.min("rank").alias("first"))
-    dropped = members.join(stays, "component_id").where("rank <> first").select("_row").distinct()
-    return keyed.join(dropped, "_row", "left_anti").select(docs.columns)
+    dropped = members.join(stays, "component_id").where("rank <> first").select("key").distinct()
+    return docs.select(key, F.struct(*docs.columns).alias("row")).join(dropped, "key", "left_anti").select("row.*")

@@ -57,7 +57,8 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in SILENT:
             self.silent.append(tag)
-        elif tag == "body":
+        elif tag == "body" or (tag in BLOCKS and self.silent == ["head"]):
+            # Pages may leave out </head> and <body>: the first block ends the head.
             self.silent.clear()
         if tag == "a":
             self.links += 1

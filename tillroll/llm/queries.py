@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import decode, default_ranks, encode, read_ranks
+from tillroll.llm.components import cut_lineage
 from tillroll.llm.decontamination import find_leaks
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.near_dedup import near_duplicates
@@ -79,7 +80,9 @@ def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def run_repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs and passages that repeat earlier ones, with those that stay; whole paragraphs have no word numbers."""
     docs = _table(spark, folder, "documents")
-    return repeated_paragraphs(docs).unionByName(repeated_passages(docs), allowMissingColumns=True)
+    # Written first, so that the files of its steps are gone before the passages need room.
+    paragraphs = cut_lineage(repeated_paragraphs(docs))
+    return paragraphs.unionByName(repeated_passages(docs), allowMissingColumns=True)
 
 
 def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
