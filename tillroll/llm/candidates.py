@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components, cut_lineage
+from tillroll.session import written
 
 SMALL_BAND = 16
 FAMILY_BLOCK = 1000
@@ -86,7 +87,8 @@ def linked_groups(
     """
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("members")).where("members > 1")
     shared = cut_lineage(members.join(buckets, "bucket"))
-    sets = cut_lineage(sets_of(shared.select("doc_id").distinct()))
+    # Stored as a table its size is known, so Spark shuffles all texts only where the ids are too many to send out.
+    sets = cut_lineage(sets_of(written(shared.select("doc_id").distinct(), "candidates")))
 
     with_hub = shared.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     groups = connected_components(confirmed(with_hub, sets))

@@ -29,7 +29,7 @@ SIMILAR_PERCENT = 90
 COUNTED_FRAGMENTS = 8
 # Fragments more than needed, so that parts without n-grams hardly ever decide.
 SPARE_FRAGMENTS = 2
-CLASS_GROWTH = 1.5
+CLASS_GROWTH = 1.25
 
 _PART = np.uint64(0xA0761D6478BD642F)
 _CLASS = np.uint64(0xE7037ED1A0B428DB)
