@@ -75,6 +75,29 @@ def test_personal_data_equals_the_plain_patterns(documents, odd_documents):
     assert find_personal_data(odd_documents.limit(0)).count() == 0
 
 
+def test_disguised_personal_data(documents):
+    # Made up; none of these values or sentences is among the examples that the trees learn from.
+    disguised = {
+        "Ask maria.k (at) webhost (dot) info for a copy": ("email", "maria.k (at) webhost (dot) info"),
+        "joe99[at]post.museum.example knows": ("email", "joe99[at]post.museum.example"),
+        "the server 10[.]1[.]22[.]3 is down": ("ip", "10[.]1[.]22[.]3"),
+        "His card 4111.1111.1111.1111 expired": ("card", "4111.1111.1111.1111"),
+        "Please call 555-867-5309 before noon": ("phone", "555-867-5309"),
+        "our new tel: 030 12345678": ("phone", "030 12345678"),
+    }
+    clean = [
+        "We sat down (at) noon. Then we left @ once. 6 @ 2.50 each",
+        "From 1914-1918 and 1939-1945, on 2023-04-05, in 1999 2000 2001",
+        "The card 4111.1111.1111.1112 and order 5558675309 do not exist",
+        "ISBN 978-3-16-148410-0, 1,234,567.89 or 3.14159265, version 1 . 2 . 3 . 4",
+    ]
+    texts = [*disguised, *clean]
+    for row in find_personal_data(documents(list(enumerate(texts)))).collect():
+        text = texts[row.doc_id]
+        found = [(KINDS[s.kind_no], text[s.start : s.stop]) for s in row.added]
+        assert found == ([disguised[text]] if text in disguised else [])
+
+
 def test_page_text(spark):
     page = (
         "<html><body><nav><a href=/>Home</a></nav><article><h1>Title</h1><p><b>One&amp;two\n three<br><p>Four.</p></article>"

@@ -2,8 +2,10 @@
 
 Strict patterns find e-mail addresses, IP addresses, card numbers and phone
 numbers.  Loose generators propose everything that resembles one, overlaps
-included.  Boosted trees learn from the format and context of the candidates
-which of them look like the strict finds, and add the others that do.
+included: ``name (at) host (dot) org``, ``10[.]0[.]0[.]1``, numbers without a
+country code.  Boosted trees, taught by labelled examples of such disguises and
+of look-alikes (dates, prices, order numbers), weigh the format and context of
+each candidate and add those that reach a calibrated threshold.
 """
 
 from __future__ import annotations
@@ -12,10 +14,11 @@ from functools import reduce
 from operator import add
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import cut_lineage
+from tillroll.llm.personal_data_examples import labelled_examples
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -28,24 +31,52 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-_AT, _DOT = r"(?:@|\(at\)|\[at\])", r"(?:\.|\(dot\)|\[dot\])"
+_AT, _DOT = r"(?:@|[(\[{]at[)\]}])", r"(?:\.| \. | ?[(\[{](?:\.|dot)[)\]}] ?)"
 CANDIDATES = {
-    "email": rf"(?<!{_LOCAL}){_LOCAL}++ ?+{_AT} ?+[A-Za-z0-9-]++(?: ?{_DOT} ?[A-Za-z0-9-]++)++",
+    "email": rf"(?<!{_LOCAL}){_LOCAL}++ ?+{_AT} ?+[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++",
+    "ip": rf"(?<![0-9A-Za-z.])[0-9]{{1,3}}+(?:{_DOT}[0-9]{{1,3}}+){{3}}(?![0-9A-Za-z])",
+    "card": r"(?<![0-9A-Za-z])[0-9]{4}+(?:[\x20._/-]{1,3}+[0-9]{2,7}+){2,4}+(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z])\+?+[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+(?![0-9A-Za-z])",
 }
-_CUE = r"(?i)(?:tel|phone|mobile|call|fax|mail|contact|card|visa|address)[^A-Za-z0-9]*$"
-FEATURES = ("digits", "marks", "dots", "letters", "cue")
-MIN_PRECISION = 0.9
+# Cheap tests that every text with a candidate passes.
+_HINTS = {
+    "email": r"@|[(\[{]at[)\]}]",
+    "ip": r"[0-9] ?[(\[{.]",
+    "card": r"[0-9]{4}[\x20._/-]{1,3}[0-9]{2}",
+    "phone": r"[0-9][\x20().-]{0,2}[0-9]",
+}
+# Words before a candidate that speak for its kind, and words that speak against all kinds.
+_CUES = {
+    "email": "mail|contact|write|reach|address",
+    "ip": "ip|host|server|address|login|from",
+    "card": "card|visa|mastercard|amex|credit|debit",
+    "phone": "tel|telephone|phone|mobile|cell|call|fax|whatsapp",
+}
+_OTHER_CUE = "order|invoice|isbn|ean|ref|reference|version|release|serial|part|page|section|item|date|total|price"
+_CUE_END = r"(?:[^A-Za-z0-9]*(?:no|nr|number|me|us|at|is|to|on)?[^A-Za-z0-9]*)$"
+FEATURES = ("digits", "letters", "marks", "masks", "groups", "head", "tail", "luhn", "cue")
+MIN_PRECISION = 0.95
 _SPANS = "array<struct<start:int,stop:int,value:string,cue:int>>"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """(start, stop, value, cue) of every leftmost non-overlapping match, in characters."""
+def _matches(text: Column, pattern: str, cue: str = "") -> Column:
+    """(start, stop, value, cue) of every leftmost non-overlapping match, in characters.
+
+    ``cue`` is 2 after one of the given words, 0 after one that speaks against
+    personal data, and 1 otherwise.
+    """
+
+    def weigh(before: Column) -> Column:
+        if not cue:
+            return F.lit(1)
+        hit, miss = (before.rlike(rf"(?i)(?<![A-Za-z])(?:{words}){_CUE_END}") for words in (cue, _OTHER_CUE))
+        return F.when(hit, 2).when(miss, 0).otherwise(1)
+
     steps = F.zip_with(
         F.split(text, pattern),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         lambda gap, value: F.struct(
-            F.length(gap).alias("gap"), value.alias("value"), F.right(gap, F.lit(24)).rlike(_CUE).cast("int").alias("cue")
+            F.length(gap).alias("gap"), value.alias("value"), weigh(F.right(gap, F.lit(24))).alias("cue")
         ),
     )
 
@@ -90,7 +121,7 @@ def _strict(text: Column, kind: str) -> Column:
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, email, ip, card, phone, loose_email, loose_phone): arrays of strict and loose matches."""
+    """The doc_id, and for each kind its strict matches and, as ``loose_<kind>``, its candidates."""
     text = F.coalesce("text", F.lit(""))
     has = {
         "email": text.contains("@"),
@@ -98,26 +129,35 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         "card": text.rlike(r"[0-9][\x20-]?[0-9]"),
         "phone": text.contains("+"),
     }
-    loose_has = {"email": text.rlike(r"@|[(\[]at[)\]]"), "phone": text.rlike(r"[0-9][\x20().-]{0,2}[0-9]")}
     strict = [_only_if(has[kind], _strict(text, kind)).alias(kind) for kind in KINDS]
-    loose = [_only_if(loose_has[kind], _matches(text, CANDIDATES[kind])).alias(f"loose_{kind}") for kind in CANDIDATES]
+    loose = [
+        _only_if(text.rlike(_HINTS[kind]), _matches(text, CANDIDATES[kind], _CUES[kind])).alias(f"loose_{kind}") for kind in KINDS
+    ]
     return docs.select("doc_id", *strict, *loose)
 
 
-def _features(span: Column) -> dict[str, Column]:
-    """Small whole numbers, so that all candidates fall into a bounded number of cells."""
+def _features(span: Column) -> Column:
+    """A struct of small whole numbers that describe the format and context of a candidate."""
     value = span["value"]
 
-    def count(kept: str, most: int) -> Column:
-        return F.least(F.length(F.regexp_replace(value, f"[^{kept}]", "")), F.lit(most))
-
-    return {
-        "digits": count("0-9", 20),
-        "marks": count(r"\x20()+@-", 6),
-        "dots": count(".", 4),
-        "letters": count("A-Za-z", 10),
+    def count(pattern: str, most: int) -> Column:
+        return F.least(F.regexp_count(value, F.lit(pattern)), F.lit(most))
+
+    def size(pattern: str) -> Column:
+        return F.least(F.length(F.regexp_extract(value, pattern, 0)), F.lit(8))
+
+    columns = {
+        "digits": count("[0-9]", 20),
+        "letters": count("[A-Za-z]", 12),
+        "marks": count(r"[\x20()+@/_-]", 6),
+        "masks": count(r"[(\[{](?:at|dot|\.)[)\]}]", 4),
+        "groups": count("[0-9A-Za-z]+", 8),
+        "head": size("[0-9A-Za-z]+"),
+        "tail": size("[0-9A-Za-z]+$"),
+        "luhn": _passes_luhn(_digits(F.concat(F.lit("0"), value))).cast("int"),
         "cue": span["cue"],
     }
+    return F.struct(*(columns[name].alias(name) for name in FEATURES))
 
 
 def boost_trees(cells: np.ndarray, rows: np.ndarray, hits: np.ndarray, rounds: int = 20, rate: float = 0.5) -> list[tuple]:
@@ -170,28 +210,27 @@ def tree_scores(trees: list[tuple], features: list) -> Column | np.ndarray:
     return reduce(add, (choose(features[f] <= limit, inner(low), inner(high)) for f, limit, low, high in trees))
 
 
-def _learn(found: DataFrame, kind: str) -> tuple[list[tuple], float] | None:
-    """Trees for one generator, and the lowest score at which held-out candidates are precise enough."""
-    strict = F.flatten(F.array(*KINDS))
-    span = F.col("span")
-    known = F.exists(strict, lambda s: (s["start"] < span["stop"]) & (span["start"] < s["stop"]))
+def learn_from_examples(spark: SparkSession, kind: str) -> tuple[list[tuple], float]:
+    """Trees for one generator, and the score down to which held-out examples are precise enough."""
+    examples = spark.createDataFrame(labelled_examples(kind), "held_out int, hit int, text string")
+    spans = _matches(F.col("text"), CANDIDATES[kind], _CUES[kind])
     cells = (
-        found.select(*KINDS, F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("held_out"), F.explode(f"loose_{kind}").alias("span"))
-        .select("held_out", known.cast("long").alias("hit"), *(c.alias(n) for n, c in _features(span).items()))
+        examples.select("held_out", "hit", F.explode(spans).alias("span"))
+        .select("held_out", "hit", _features(F.col("span")).alias("features"))
+        .select("held_out", "hit", "features.*")
         .groupBy("held_out", *FEATURES)
         .agg(F.count("*").alias("rows"), F.sum("hit").alias("hits"))
+        .orderBy("held_out", *FEATURES)
         .toPandas()
     )
     train, test = (cells[cells.held_out == part] for part in (0, 1))
-    if train.empty or test.empty:
-        return None
     trees = boost_trees(train[list(FEATURES)].to_numpy(), train["rows"].to_numpy(), train["hits"].to_numpy())
     scores = tree_scores(trees, [test[name].to_numpy() for name in FEATURES])
-    # Go down the scores as long as the candidates at each are precise enough.
+    # Go down the scores to the first at which the examples are no longer precise enough; the threshold is halfway to it.
     levels, level = np.unique(-scores, return_inverse=True)
     rows, hits = (np.bincount(level, test[name].to_numpy()) for name in ("rows", "hits"))
-    good = int(np.argmin(np.append(hits >= MIN_PRECISION * rows, False)))
-    return (trees, float(-levels[good - 1]) - 1e-9) if good else None
+    stop = int(np.argmax(hits < MIN_PRECISION * rows))
+    return trees, float(-levels[max(stop - 1, 0) : stop + 1].mean())
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -200,11 +239,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Returns (doc_id, base, added): arrays of (start, kind_no, stop) in order,
     counted in characters, end exclusive; ``kind_no`` is the place in KINDS.
     ``base`` holds the strict finds.  ``added`` holds candidates outside them
-    whose tree score reaches the threshold; there are none where a table has
-    too few candidates to learn from.  Training counts all candidates of all
-    documents, grouped into cells of equal features.
+    whose tree score reaches the threshold of their kind; those of different
+    kinds may overlap.
 
-    Null and empty texts have no spans.  Other columns are ignored.
+    Null and empty texts have no spans, very long ones are searched whole, and
+    repeated rows each return their own.  Other columns are ignored.
     """
     found = cut_lineage(find_candidates(docs))
 
@@ -212,16 +251,24 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), kind.alias("kind_no"), s["stop"].alias("stop")))
 
     base = F.array_sort(F.concat(*(placed(F.col(kind), F.lit(i)) for i, kind in enumerate(KINDS))))
-    added = [F.array().cast("array<struct<start:int,kind_no:int,stop:int>>")]
-    for kind in CANDIDATES:
-        if model := _learn(found, kind):
-            added.append(placed(_chosen(kind, *model), F.lit(KINDS.index(kind))))
+    spark = docs.sparkSession
+    added = [placed(_chosen(kind, *learn_from_examples(spark, kind)), F.lit(i)) for i, kind in enumerate(KINDS)]
     return found.select("doc_id", base.alias("base"), F.array_sort(F.concat(*added)).alias("added"))
 
 
 def _chosen(kind: str, trees: list[tuple], threshold: float) -> Column:
-    def wanted(span: Column) -> Column:
-        free = [~F.exists(F.col(k), lambda s: (s["start"] < span["stop"]) & (span["start"] < s["stop"])) for k in KINDS]
-        return reduce(Column.__and__, free) & (tree_scores(trees, list(_features(span).values())) >= threshold)
+    """Candidates of one kind that overlap no strict find and score high enough."""
+
+    def free(span: Column) -> Column:
+        def meets(other: Column) -> Column:
+            return (other["start"] < span["stop"]) & (span["start"] < other["stop"])
+
+        return ~reduce(Column.__or__, (F.exists(name, meets) for name in KINDS))
 
-    return F.filter(f"loose_{kind}", wanted)
+    def described(span: Column) -> Column:
+        return F.struct(span["start"].alias("start"), span["stop"].alias("stop"), _features(span).alias("features"))
+
+    return F.filter(
+        F.transform(F.filter(f"loose_{kind}", free), described),
+        lambda span: tree_scores(trees, [span["features"][name] for name in FEATURES]) >= threshold,
+    )
