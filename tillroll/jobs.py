@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import (
     analytics,
+    assortment,
     audits,
     baskets,
     constraint_audit,
@@ -24,6 +25,7 @@ from tillroll.plans import (
     publishing,
     replay,
     reports,
+    revenue_bridge,
     warehouse,
 )
 from tillroll.plans.layer import ENTITIES, CleanLayer
@@ -446,6 +448,28 @@ def run_products_bought_together(spark: SparkSession, raw_dir: str, min_receipts
     return baskets.products_bought_together(lay.transaction_table, lay.product_table, min_receipts)
 
 
+def run_abc_xyz_classes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return assortment.abc_xyz_classes(lay.transaction_table, lay.product_table)
+
+
+def run_stock_age_and_value(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return assortment.stock_age_and_value(lay.transaction_table, lay.stock_table, lay.store_table)
+
+
+def run_revenue_bridge(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return revenue_bridge.revenue_bridge(
+        mart(spark, raw_dir),
+        lay.lines_at_stores(),
+        lay.error_table("transaction"),
+        lay.stock_table,
+        lay.product_table,
+        revenue_bridge.product_faults(lay.raw.product(), lay.error_table("product"), lay.category_table),
+    )
+
+
 def run_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Back-test of the forecast; the forecast of the coming weeks is written as a table."""
     lay = layer(spark, raw_dir)
