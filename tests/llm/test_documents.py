@@ -5,7 +5,7 @@ import itertools
 import random
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.decontamination import COMPARED_WORDS, MASKS, drop_leaks, find_leaks
+from tillroll.llm.decontamination import COMPARED_WORDS, MASKS, _possible_windows, drop_leaks, find_leaks
 from tillroll.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tillroll.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tillroll.llm.paragraphs import remove_repeated_paragraphs, repeated_paragraphs
@@ -179,3 +179,9 @@ def test_dropping_leaves_one_row_with_repeated_and_missing_ids(spark, documents)
     assert sorted(map(str, left)) == sorted(str((r.doc_id, r.text)) for r in drop_near_duplicates(once).collect())
     benchmark = spark.createDataFrame([(7, leaked)], "item_id long, text string")
     assert {r.text for r in drop_leaks(docs, benchmark).collect()} == {t for _, t in rows if leaked not in (t or "")}
+
+
+def test_leak_search_works_out_only_windows_that_may_meet_an_item(spark):
+    texts = spark.createDataFrame([(1, f"a b c {prose(9, 12)} d"), (2, prose(61, 400)), (3, ""), (4, prose(9, 12))], "doc_id long, words string")
+    items = spark.createDataFrame([(prose(9, 12),)], "words string")
+    assert {r.doc_id: r["at"] for r in _possible_windows(texts, items, MASKS).collect()} == {1: [3, 4, 5], 4: [0, 1, 2]}

@@ -8,20 +8,23 @@ the words around each hit are then compared one by one.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.hashing import small_batches, text_chunks, token_hashes, window_hashes
+
 # Each mask covers ten words and reads the six marked 1.  All masks read the
 # first and the last word, which lets one quick test rule a window out for all.
 # Whichever three of 15 words are changed, a window of one mask reads none of them.
 MASKS = ("1101100101", "1010011011", "1111100001", "1100010111", "1001110011")
 COMPARED_WORDS = 15
 MATCH_SHARE = 0.75
-FILTER_CELLS = 1 << 18
-MAX_FILTERED_SEEDS = 1 << 18
+FILTER_CELLS = 1 << 22
+MAX_BROADCAST_SEEDS = 1 << 18
 
 
 def words_of(text: Column) -> Column:
@@ -46,20 +49,65 @@ def _around(words: Column, at: Column, span: int, compared: int) -> Column:
     return F.transform(F.sequence(at - spare, at + span + spare - 1), lambda i: F.get(words, i))
 
 
-def _marked_cells(hashes: DataFrame) -> Column:
-    """A byte map with a 1 wherever one of the hashes falls.
+def _hashed_windows(batch: pa.RecordBatch, span: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Word hashes of some texts at a time, with the start and the text of every full window.
 
-    As a scalar subquery it is not part of the plan's text, which Spark keeps for every run.
+    The column ``words`` holds the words of a text with spaces between them.
+    Yields (row of the first text, hashes, first word of each text, starts of windows, their texts).
     """
-    cells = bytearray(FILTER_CELLS)
-    for (cell,) in hashes.toDF("hash").select(F.col("hash").bitwiseAND(FILTER_CELLS - 1)).distinct().toLocalIterator():
-        cells[cell] = 1
-    return hashes.sparkSession.createDataFrame([(cells,)], "cells binary").scalar()
+    for row, data, offsets in text_chunks(batch.column("words")):
+        tokens, first = token_hashes(data, offsets)
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        at = np.flatnonzero(np.arange(len(tokens)) + span <= first[text + 1])
+        yield row, tokens, first, at, text[at]
+
+
+def _cells(tokens: np.ndarray, at: np.ndarray, mask: str) -> np.ndarray:
+    """The cell of a byte map for each window, from the words that the mask reads."""
+    places = [i for i, read in enumerate(mask) if read == "1"]
+    return (window_hashes(tokens, at, places) & np.uint64(FILTER_CELLS - 1)).astype(np.int64)
+
+
+def _marked_cells(texts: DataFrame, masks: Sequence[str]) -> np.ndarray:
+    """A byte map with a mark wherever one of the masks finds a window of the texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, tokens, _, at, _ in _hashed_windows(batch, len(masks[0])):
+                cells = np.unique(np.concatenate([_cells(tokens, at, mask) for mask in masks]))
+                yield pa.RecordBatch.from_arrays([pa.array(cells)], names=["cell"])
+
+    marked = np.zeros(FILTER_CELLS, bool)
+    marked[texts.select("words").mapInArrow(run, "cell long").distinct().toArrow()["cell"].to_numpy()] = True
+    return marked
+
 
+def _possible_windows(texts: DataFrame, items: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """Add ``at`` to the texts (doc_id, words): where the windows start that may meet one of the items.
 
-def _marked(cells: Column, value: Column) -> Column:
-    cell = value.bitwiseAND(FILTER_CELLS - 1).cast("int") + 1
-    return F.substring(cells, cell, F.lit(1)) == F.lit(b"\x01")
+    Texts without such a window are left out.  The byte maps only spare work:
+    what passes them still has to join.
+    """
+    span = len(masks[0])
+    ends = "1" + "0" * (span - 2) + "1"
+    maps = texts.sparkSession.sparkContext.broadcast((_marked_cells(items, [ends]), _marked_cells(items, masks)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end_cells, seed_cells = maps.value
+        for batch in small_batches(batches):
+            for row, tokens, first, at, text in _hashed_windows(batch, span):
+                likely = end_cells[_cells(tokens, at, ends)]
+                at, text = at[likely], text[likely]
+                likely = np.any([seed_cells[_cells(tokens, at, mask)] for mask in masks], axis=0)
+                at, text = at[likely], text[likely]
+                found, starts = np.unique(text, return_index=True)
+                places = pa.ListArray.from_arrays(
+                    pa.array(np.append(starts, len(at)), pa.int32()), pa.array(at - first[text], pa.int32())
+                )
+                kept = batch.take(pa.array(found + row))
+                yield pa.RecordBatch.from_arrays([*kept.columns, places], names=["doc_id", "words", "at"])
+
+    return texts.mapInArrow(run, texts.select("*", F.array(F.lit(0)).alias("at")).schema)
 
 
 def find_leaks(
@@ -84,7 +132,6 @@ def find_leaks(
     doc_id is reported as such.  Other columns are ignored.
     """
     span = len(masks[0])
-    ends = "1" + "0" * (span - 2) + "1"
     words = F.col("words")
     items = (
         benchmark.select("item_id", words_of(F.col("text")).alias("words"))
@@ -99,23 +146,13 @@ def find_leaks(
         F.explode(F.array(*(seed_hash(words, F.col("at"), mask) for mask in masks))).alias("seed"),
     )
 
-    at = _windows(words, span)
-    texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    if seeds.count() <= MAX_FILTERED_SEEDS:
-        # The byte maps only spare work: what passes them still has to join.
-        texts = texts.select(
-            "*",
-            _marked_cells(windows.select(seed_hash(words, F.col("at"), ends))).alias("end_cells"),
-            _marked_cells(seeds.select("seed")).alias("seed_cells"),
-        )
-
-        def possible(i: Column) -> Column:
-            seeded = [_marked(F.col("seed_cells"), seed_hash(words, i, mask)) for mask in masks]
-            return _marked(F.col("end_cells"), seed_hash(words, i, ends)) & reduce(or_, seeded)
-
-        at = F.filter(at, possible)
+    if seeds.count() <= MAX_BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
 
+    spaced = F.array_join("words", " ").alias("words")
+    texts = docs.select("doc_id", words_of(F.col("text")).alias("words")).select("doc_id", spaced)
+    texts = _possible_windows(texts, items.select(spaced), masks).withColumn("words", F.split("words", " "))
+
     def window(i: Column) -> Column:
         return F.struct(
             i.alias("word_position"),
@@ -125,7 +162,7 @@ def find_leaks(
 
     # With a plain explode, Spark would work out the windows again in a filter below it.
     hits = (
-        texts.select("doc_id", F.explode_outer(F.transform(at, window)).alias("hit"))
+        texts.select("doc_id", F.explode_outer(F.transform("at", window)).alias("hit"))
         .where("hit IS NOT NULL")
         .select("doc_id", "hit.word_position", "hit.doc_words", F.explode("hit.seeds").alias("seed"))
     )

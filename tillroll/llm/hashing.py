@@ -89,6 +89,14 @@ def token_hashes(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WO
     return mix(sums[words] + lengths[words].astype(np.uint64)), np.searchsorted(starts[words], offsets)
 
 
+def window_hashes(tokens: np.ndarray, at: np.ndarray, places: list[int]) -> np.ndarray:
+    """Hash of the tokens that stand at the given places of the windows starting at ``at``."""
+    runs = np.zeros(len(at), np.uint64)
+    for j in places:
+        runs += tokens[at + j] * _PLACES[j]
+    return mix(runs)
+
+
 def shingle_hashes(tokens: np.ndarray, first: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``size`` tokens within a text, and the text it is in.
 
