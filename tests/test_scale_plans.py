@@ -9,6 +9,7 @@ from tillroll.operators import keep_first
 from tillroll.plans.layer import CleanLayer
 from tillroll.plans.mart import build_mart
 from tillroll.plans.stock import merge_snapshots, flag_stock_rows
+from tillroll.plans.transactions import clean_transactions
 from tillroll.sources import RawTables
 
 
@@ -47,3 +48,15 @@ def test_mart_batch_reads_only_its_days_of_stock(layer):
         "2024-01-01 06:00:00",
     )
     assert "dynamicpruning" in executed(mart).lower()
+
+
+def shuffles_of(df, column: str) -> int:
+    """How often the plan that ran shuffles rows that have the column."""
+    ran = executed(df).split("== Initial Plan ==")[0]
+    return sum("Exchange hashpartitioning(" in line and f"{column}#" in line for line in ran.splitlines())
+
+
+def test_receipt_lines_are_shuffled_once(layer):
+    lines = clean_transactions(layer.raw.transaction(), layer.product_table, layer.store_table)
+    assert shuffles_of(lines.clean, "transaction_id") == 1
+    assert shuffles_of(lines.errors, "transaction_id") == 1
