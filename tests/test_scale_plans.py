@@ -60,3 +60,8 @@ def test_receipt_lines_are_shuffled_once(layer):
     lines = clean_transactions(layer.raw.transaction(), layer.product_table, layer.store_table)
     assert shuffles_of(lines.clean, "transaction_id") == 1
     assert shuffles_of(lines.errors, "transaction_id") == 1
+
+
+def test_stock_copies_and_evictions_share_a_shuffle(layer):
+    _, survivors = flag_stock_rows(layer.raw.stock(), layer.product_table)
+    assert shuffles_of(survivors, "pos") == 1
