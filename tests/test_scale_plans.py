@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import keep_first
+from tillroll.operators import keys as keys_module
+from tillroll.plans import audits
 from tillroll.plans.layer import CleanLayer
 from tillroll.plans.mart import build_mart
 from tillroll.plans.stock import merge_snapshots, flag_stock_rows
@@ -65,3 +67,13 @@ def test_receipt_lines_are_shuffled_once(layer):
 def test_stock_copies_and_evictions_share_a_shuffle(layer):
     _, survivors = flag_stock_rows(layer.raw.stock(), layer.product_table)
     assert shuffles_of(survivors, "pos") == 1
+
+
+def test_audits_of_whole_rows_group_after_the_shuffle_in_bounded_tasks(layer, monkeypatch):
+    lines = layer.raw.transaction()
+    monkeypatch.setattr(audits, "together", lambda df, keys: keys_module.together(df, keys, rows_per_task=50))
+    ran = executed(audits.transaction_key_conflicts(lines)).split("== Initial Plan ==")[0]
+    exchange = next(line for line in ran.splitlines() if "Exchange hashpartitioning(transaction_id" in line)
+    assert "REPARTITION_BY_NUM" in exchange
+    wanted = lines.where("pos is not null").count() / 50
+    assert int(exchange.split("), REPARTITION_BY_NUM")[0].rsplit(", ", 1)[1]) >= wanted
