@@ -5,8 +5,9 @@ import itertools
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from tillroll.llm import near_dedup
+from tillroll.llm import near_dedup, paragraphs
 from tillroll.llm.components import connected_components
 from tillroll.llm.decontamination import COMPARED_WORDS, MASKS, _possible_windows, drop_leaks, find_leaks
 from tillroll.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -194,3 +195,38 @@ def test_near_duplicate_hashes_take_few_texts_at_a_time():
     texts = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": ["one two three four five six"] * 1000})
     sizes = [batch.num_rows for batch in near_dedup._sketch_batches(4, 2)(iter([texts]))]
     assert sum(sizes) == 1000 and max(sizes) <= near_dedup.SKETCHED_ROWS
+
+
+def test_candidates_are_sent_to_their_texts(spark, monkeypatch):
+    """The texts of all documents are not shuffled to pick out those of the candidates."""
+    plans = []
+    search = near_dedup.linked_groups
+
+    def watched(members, sets_of, *rest):
+        def shown(chosen):
+            sets = sets_of(chosen)
+            plans.append(sets._jdf.queryExecution().executedPlan().toString())
+            return sets
+
+        return search(members, shown, *rest)
+
+    monkeypatch.setattr(near_dedup, "linked_groups", watched)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = " ".join(f"w{i}" for i in range(60))
+        docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, "something else")], "doc_id long, text string")
+        groups = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert groups == {1: 1, 2: 1, 3: 3}
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
+def test_words_of_a_paragraph_are_counted_like_split_parts(spark):
+    texts = ["", " ", "a", "a b", " a  b ", "a\tb\r", "\ta b", "a b c", "a b c", " \t ", "a b c d"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    parts = F.size(F.split(F.trim("text"), r"[\x20\x09-\x0D]+"))
+    for count in (1, 2, 3, 4):
+        differs = rows.where(paragraphs._has_words(F.col("text"), count) != (parts >= count))
+        assert differs.collect() == []
