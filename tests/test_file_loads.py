@@ -7,6 +7,8 @@ from decimal import Decimal
 
 import pytest
 
+from tillroll import jobs
+from tillroll.plans import file_loads
 from tillroll.plans.file_loads import load_receipt_files, load_store_files
 from tillroll.plans.mart_days import load_mart_days, read_mart_days, refresh_changed_days
 from tillroll.schemas import CLEAN, FILES, MART
@@ -48,6 +50,15 @@ def test_receipt_files(spark, warehouse):
     ]
 
 
+def test_changed_days_take_the_files_apart_once(spark, data_root, monkeypatch):
+    parsed = []
+    parse = file_loads.parse_csv_files
+    monkeypatch.setattr(file_loads, "parse_csv_files", lambda *args, **options: parsed.append(1) or parse(*args, **options))
+    loads = jobs.run_refresh_changed_mart_days(spark, os.path.join(data_root, "sf0.001")).groupBy("load_date").count().collect()
+    assert len(loads) == 2
+    assert len(parsed) == 1
+
+
 def test_store_file_statuses(spark, warehouse):
     text = 'pos;pos_name\r\nS1;Main street\r\nS2;"Mall; ""East"""\r\nS4;New\r\nS5;\r\nS6;Twice\r\nS6;Again\r\nS7;a;b\r\n'
     copy = spark.createDataFrame([("S1", "Main street"), ("S2", "Mall; East"), ("S3", "Closed")], CLEAN["stores"])

@@ -25,14 +25,18 @@ def _read_records(files: DataFrame, names: list[str], **options) -> tuple[DataFr
     return records.where(F.col("malformed").isNull()), malformed.select(columns(MALFORMED))
 
 
-def receipt_file_lines(files: DataFrame, products: DataFrame, stores: DataFrame) -> tuple[Cleansed, DataFrame]:
-    """Cleanse the receipt lines of all ``files`` together.
+def receipt_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The raw receipt lines of all ``files``, each with its file and day of delivery, and the malformed records."""
+    return _read_records(files, RAW_COLUMNS)
+
+
+def clean_receipt_records(records: DataFrame, products: DataFrame, stores: DataFrame) -> Cleansed:
+    """Cleanse the receipt lines of :func:`receipt_records` together.
 
     Clean lines carry delivered_on and file_id of the file that first brought
-    them or a copy of them.  Also returns the malformed records.
+    them or a copy of them.
     """
-    lines, malformed = _read_records(files, RAW_COLUMNS)
-    return clean_transactions(lines, products, stores, partial(written, purpose="stage"), ARRIVAL), malformed
+    return clean_transactions(records, products, stores, partial(written, purpose="stage"), ARRIVAL)
 
 
 def load_receipt_files(files: DataFrame, warehouse: Warehouse, products: DataFrame, stores: DataFrame) -> DataFrame:
@@ -42,7 +46,8 @@ def load_receipt_files(files: DataFrame, warehouse: Warehouse, products: DataFra
     malformed records.  Returns the clean lines as stored, with file_id and
     delivered_on of the file that first brought each.
     """
-    lines, malformed = receipt_file_lines(files, products, stores)
+    records, malformed = receipt_records(files)
+    lines = clean_receipt_records(records, products, stores)
     warehouse.write(lines.clean, "dds", "transaction")
     warehouse.write(lines.errors, "error", "transaction")
     warehouse.write(malformed, "error", "transaction_record")
