@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tillroll import jobs
@@ -37,6 +38,14 @@ def test_mart_is_written(spark, raw_dir):
     assert spark.read.parquet(path).count() == mart.count() > 0
 
 
+def test_stored_tables_are_compressed_well(spark, raw_dir):
+    stored = jobs.layer(spark, raw_dir).warehouse
+    jobs.run_build_mart(spark, raw_dir)
+    for path in (stored.path("dm", "finalmart"), stored.path("dds", "transaction")):
+        part = next(os.path.join(path, name) for name in os.listdir(path) if name.endswith(".parquet"))
+        assert pq.ParquetFile(part).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_published_reports_hold_the_rows_of_each_report(spark, raw_dir):
     published = {row["report"]: row for row in jobs.run_publish_dashboard_reports(spark, raw_dir).collect()}
     assert set(published) == {report.__name__ for report in REPORTS + CATEGORY_REPORTS}

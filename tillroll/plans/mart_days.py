@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import to_day
 from tillroll.plans.mart import MART_COLUMNS
 from tillroll.schemas import MART, struct
+from tillroll.session import TABLE_CODEC
 from tillroll.sources.layers import Warehouse
 
 DAY = "mart_day"
@@ -21,7 +22,7 @@ def _store(mart: DataFrame, warehouse: Warehouse) -> None:
     # Ranges over day, time and product give tasks even shares, a busy day among them.
     rows = mart.repartitionByRange(DAY, "date", "product_id")
     writer = rows.write.mode("overwrite").partitionBy(DAY).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(warehouse.path("dm", "finalmart"))
+    writer.parquet(warehouse.path("dm", "finalmart"), compression=TABLE_CODEC)
 
 
 def load_mart_days(mart: DataFrame, warehouse: Warehouse) -> None:

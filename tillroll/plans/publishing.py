@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans import reports
+from tillroll.session import TABLE_CODEC
 
 REPORTS = (
     reports.total_revenue,
@@ -42,7 +43,7 @@ def publish_reports(mart: DataFrame, folder: str, category: str | None = None) -
     totals = []
     for name, frame in made.items():
         path = f"{folder}/{name}"
-        frame.write.parquet(path)
+        frame.write.parquet(path, compression=TABLE_CODEC)
         stored = mart.sparkSession.read.schema(frame.schema).parquet(path)
         revenue = F.sum("revenue") if "revenue" in frame.columns else F.lit(None)
         totals.append(
