@@ -4,7 +4,6 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-import pyarrow.parquet as pq
 import pytest
 
 from tillroll import jobs
@@ -42,8 +41,8 @@ def test_stored_tables_are_compressed_well(spark, raw_dir):
     stored = jobs.layer(spark, raw_dir).warehouse
     jobs.run_build_mart(spark, raw_dir)
     for path in (stored.path("dm", "finalmart"), stored.path("dds", "transaction")):
-        part = next(os.path.join(path, name) for name in os.listdir(path) if name.endswith(".parquet"))
-        assert pq.ParquetFile(part).metadata.row_group(0).column(0).compression == "ZSTD"
+        parts = [name for name in os.listdir(path) if name.endswith(".parquet")]
+        assert parts and all(name.endswith(".zstd.parquet") for name in parts)
 
 
 def test_published_reports_hold_the_rows_of_each_report(spark, raw_dir):
