@@ -41,7 +41,7 @@ def test_stored_tables_are_compressed_well(spark, raw_dir):
     stored = jobs.layer(spark, raw_dir).warehouse
     jobs.run_build_mart(spark, raw_dir)
     for path in (stored.path("dm", "finalmart"), stored.path("dds", "transaction")):
-        parts = [name for name in os.listdir(path) if name.endswith(".parquet")]
+        parts = spark.read.parquet(path).inputFiles()
         assert parts and all(name.endswith(".zstd.parquet") for name in parts)
 
 
